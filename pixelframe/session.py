@@ -1,33 +1,36 @@
-"""Session helpers: table access, shared work folders and run reports."""
+"""Session helpers: the shared work folder, fresh run folders and run timing."""
 
 from __future__ import annotations
 
 import logging
+import tempfile
 import time
 import uuid
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-log = logging.getLogger("pixelframe")
+from pixelframe.sources.tables import read_table
 
+__all__ = ["read_table", "shared_dir", "fresh_dir", "timed"]
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` stored as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+log = logging.getLogger("pixelframe")
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir).
+    """The cluster-wide folder named by ``spark.checkpoint.dir`` (or the context's checkpoint folder).
 
-    Jobs write their tables, models and streaming checkpoints below it, so every executor sees them
-    and a lost executor never takes written results with it.
+    Jobs write their tables, models and streaming checkpoints below it, so every executor sees them and
+    a lost executor never takes written results with it. Only a local-mode session with no setting
+    gets a folder of its own, since there the local disk is shared by every task.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    base = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        base = tempfile.mkdtemp(prefix="pixelframe-")
+        sc.setCheckpointDir(base)
     return base.rstrip("/")
 
 
@@ -44,8 +47,3 @@ def timed(what: str):
         yield
     finally:
         log.info("%s took %.3f s", what, time.perf_counter() - start)
-
-
-def percent(value) -> str:
-    """Format a percentage with two decimals, or ``n/a`` when undefined."""
-    return "n/a" if value is None else f"{value:.2f}%"
