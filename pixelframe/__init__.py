@@ -10,3 +10,11 @@ Sub-packages:
 """
 
 __all__ = ["sources", "functions", "operators", "streaming", "plans"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions of this package that run inside Python workers (Arrow batch decoders, pandas functions)
+# are shipped by value, so executors need the package's dependencies but not the package itself.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
