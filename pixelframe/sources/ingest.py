@@ -8,8 +8,9 @@ Layout below the table folder ``out``:
   run folders it names, and a run that stopped before this step is ignored and its shards redone.
 
 A rerun over the same or a longer listing audits every pair but decodes only shards not yet decided, so
-each shard lands exactly once and never in part. Pairs whose status is not ``ok`` are decided as well
-and form the quarantine with their status.
+each shard lands exactly once and never in part. Pairs with another status than ``ok`` are decided as
+well and form the quarantine with their status, except pairs missing a file: they are listed in
+``pending/`` by the latest run and stay undecided, so a later run ingests them once the partner lands.
 """
 
 from __future__ import annotations
@@ -54,7 +55,10 @@ def ingest(spark: SparkSession, files: DataFrame, out: str, pairs: DataFrame | N
     split = F.substring_index(F.substring_index("shard", "/", -1), "-", 1)
     (records.withColumn("split", split).select(*TABLE_COLUMNS).write.mode("overwrite").partitionBy("split")
      .parquet(f"{out}/runs/run={run}"))
-    chosen.select("shard", "split", "status", F.lit(run).alias("run")).write.mode("append").parquet(f"{out}/decided")
+    (chosen.where(F.col("status") != "missing_file").select("shard", "split", "status", F.lit(run).alias("run"))
+     .write.mode("append").parquet(f"{out}/decided"))
+    (chosen.where(F.col("status") == "missing_file").select("shard", "split", "status")
+     .write.mode("overwrite").parquet(f"{out}/pending"))
     return run
 
 
@@ -73,5 +77,10 @@ def read_table(spark: SparkSession, out: str) -> DataFrame:
 
 
 def quarantine(spark: SparkSession, out: str) -> DataFrame:
-    """Decided pairs that failed their audit, with their status."""
-    return decided(spark, out).where(F.col("status") != "ok").select("shard", "split", "status")
+    """Decided pairs that failed their audit, and pairs still missing a file as of the last run."""
+    failed = decided(spark, out).where(F.col("status") != "ok").select("shard", "split", "status")
+    try:
+        waiting = spark.read.parquet(f"{out}/pending")
+    except AnalysisException:
+        waiting = spark.createDataFrame([], "shard string, split string, status string")
+    return failed.unionByName(waiting)
