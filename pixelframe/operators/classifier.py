@@ -296,8 +296,14 @@ def fit_classifier(train: DataFrame, k: int = DEFAULT_K, hidden: int | None = No
         lookup = LabelLookup(labels=labels)
         projection = Projection(k=k, pc=[float(x) for x in pc.reshape(-1)])
         layers = [k, hidden or 2 * k, len(labels)]
-        projected = projection.transform(lookup.transform(train)).select("principal_features", "label_index")
-        weights, iterations = fit_network(projected, layers, seed, block_size, max_iter, tol)
+        # L-BFGS passes over the projected rows once per iteration: keep them (k doubles and a label per
+        # image) instead of re-running the projection each time.
+        projected = (projection.transform(lookup.transform(train)).select("principal_features", "label_index")
+                     .persist())
+        try:
+            weights, iterations = fit_network(projected, layers, seed, block_size, max_iter, tol)
+        finally:
+            projected.unpersist()
     finally:
         train.unpersist()
     pipeline = PipelineModel(stages=[lookup, projection, Network(layers=layers, weights=weights),

@@ -95,7 +95,7 @@ def idx_records(spark: SparkSession, folder: str, split: str, height: int | None
 def label_index(spark: SparkSession, folder: str) -> DataFrame:
     """Every labelled image with its label text and index in the dictionary (most frequent first)."""
     rows = ops.distinct_images(images(spark, folder).where(F.col("label").isNotNull()).select(*ops.KEY, "label"))
-    rows = rows.select(*ops.KEY, F.col("label").cast("string").alias("label")).persist()
+    rows = rows.select(*ops.KEY, F.col("label").cast("string").alias("label"))
     lookup = clf.LabelLookup(labels=clf.fit_labels(rows))
     return lookup.transform(rows).select(*ops.KEY, "label", "label_index")
 
@@ -244,12 +244,23 @@ def train_classifier(spark: SparkSession, folder: str, height: int = 28, width:
 
 
 def confusion_report(scored: DataFrame, what: str) -> DataFrame:
-    """Log the accuracy of ``scored`` in percent with two decimals; return its confusion matrix by label."""
+    """Log the accuracy of ``scored`` in percent with two decimals; return its confusion matrix by label.
+
+    Both come from one aggregation to counts per true and predicted label, so the rows are scored once
+    and only that small table (labels x predictions) is kept for the two results.
+    """
+    counts = scored.groupBy("label", "label_prediction").agg(F.count(F.lit(1)).alias("n")).persist()
     with timed(f"{what} scoring"):
-        value = metrics.accuracy(scored)
-    log.info("%s accuracy: %s", what, "null" if value is None else f"{value:.2f}%")
-    matrix = metrics.confusion_matrix(scored, DIGITS)
-    return metrics.order_by_label(matrix).drop("position")
+        totals = counts.agg(
+            F.sum(F.when(F.col("label").isNotNull(), F.col("n"))).alias("rows"),
+            F.sum(F.when(F.col("label") == F.col("label_prediction"), F.col("n"))).alias("correct"),
+        ).first()
+    rows, correct = totals["rows"] or 0, totals["correct"] or 0
+    log.info("%s accuracy: %s", what, "null" if not rows else f"{100.0 * correct / rows:.2f}%")
+    cell = F.when(F.col("label_prediction").isin(list(DIGITS)), F.col("label_prediction"))
+    matrix = counts.withColumn("_cell", cell).groupBy("label").pivot("_cell", list(DIGITS)).agg(F.sum("n"))
+    dense = matrix.select("label", *[F.coalesce(F.col(f"`{c}`"), F.lit(0)).cast("long").alias(c) for c in DIGITS])
+    return dense.orderBy(F.col("label").asc_nulls_first())
 
 
 def evaluate_classifier(spark: SparkSession, folder: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
@@ -257,7 +268,7 @@ def evaluate_classifier(spark: SparkSession, folder: str, model_id: str = DEFAUL
     model = stored_model(spark, folder, model_id)
     records = idx_records(spark, folder, "t10k", model["height"], model["width"])
     scored = clf.score_models(records, [model], keep=(*ops.KEY, "label"))
-    return confusion_report(scored.persist(), f"model {model_id} on t10k")
+    return confusion_report(scored, f"model {model_id} on t10k")
 
 
 def holdout_evaluation(spark: SparkSession, folder: str, k: int = clf.DEFAULT_K) -> DataFrame:
@@ -268,7 +279,7 @@ def holdout_evaluation(spark: SparkSession, folder: str, k: int = clf.DEFAULT_K)
     with timed("holdout fit"):
         pipeline, _ = clf.fit_classifier(train, k)
     scored = predict_held_out(pipeline, ops.to_features(rows.where(held)))
-    return metrics.order_by_label(metrics.confusion_matrix(scored, DIGITS)).drop("position")
+    return confusion_report(scored, "held-out images")
 
 
 # ---------------------------------------------------------------------------------------------------
