@@ -60,25 +60,25 @@ def rebalance_cache(spark: SparkSession, folder: str, partitions: int = 16) -> D
 
 
 def validate_images(spark: SparkSession, folder: str, out: str) -> tuple[str, str]:
-    """Write passing images to ``<out>/clean`` and failing ones with their reason to ``<out>/quarantine``.
+    """Write every distinct image once to ``out``, partitioned by ``outcome``: ``clean`` or its reason.
 
-    The checked table is written once to ``<out>/checked`` (so the checks run once, and a lost executor
-    does not force the whole scan to repeat), then split by reason. Returns the two table paths.
+    The clean table is the ``outcome=clean`` partition and the quarantine is every other partition, rows
+    whole with their ``reason``. One job checks and writes both, so the table is scanned and shuffled once,
+    and a rerun into the same folder replaces the previous outcome. Returns the two table paths; the
+    quarantine path is the whole folder, read with ``outcome <> 'clean'``.
     """
     checked = ops.distinct_images(images(spark, folder)).withColumn("reason", ops.failure_reason())
-    checked.write.mode("overwrite").partitionBy("reason").parquet(f"{out}/checked")
-    written = spark.read.parquet(f"{out}/checked")
-    clean_path, quarantine_path = f"{out}/clean", f"{out}/quarantine"
-    written.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(clean_path)
-    (written.where(F.col("reason").isNotNull()).select(*ops.KEY, "reason")
-     .write.mode("overwrite").parquet(quarantine_path))
-    return clean_path, quarantine_path
+    outcome = F.coalesce(F.col("reason"), F.lit("clean"))
+    checked.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(out)
+    return f"{out}/outcome=clean", out
 
 
 def image_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Validate every image into clean and quarantine tables under a fresh run folder; return the quarantine."""
-    _, quarantine = validate_images(spark, folder, fresh_dir(spark, "image_validation"))
-    return spark.read.parquet(quarantine).select("shard", "image_id", "reason")
+    """Validate every image into clean and quarantined partitions under a fresh run folder; return the
+    quarantine as ``shard, image_id, reason``."""
+    _, checked = validate_images(spark, folder, fresh_dir(spark, "image_validation"))
+    quarantined = spark.read.parquet(checked).where(F.col("outcome") != "clean")
+    return quarantined.select(*ops.KEY, "reason")
 
 
 def label_distribution(spark: SparkSession, folder: str) -> DataFrame:
