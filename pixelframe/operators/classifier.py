@@ -297,9 +297,13 @@ def fit_classifier(train: DataFrame, k: int = DEFAULT_K, hidden: int | None = No
         projection = Projection(k=k, pc=[float(x) for x in pc.reshape(-1)])
         layers = [k, hidden or 2 * k, len(labels)]
         # L-BFGS passes over the projected rows once per iteration: keep them (k doubles and a label per
-        # image) instead of re-running the projection each time.
-        projected = (projection.transform(lookup.transform(train)).select("principal_features", "label_index")
-                     .persist())
+        # image) instead of re-running the projection each time, in at most one partition per core, since
+        # each iteration is a job whose task overhead grows with the partition count.
+        projected = projection.transform(lookup.transform(train)).select("principal_features", "label_index")
+        cores = train.sparkSession.sparkContext.defaultParallelism
+        if projected.rdd.getNumPartitions() > cores:
+            projected = projected.coalesce(cores)
+        projected = projected.persist()
         try:
             weights, iterations = fit_network(projected, layers, seed, block_size, max_iter, tol)
         finally:
