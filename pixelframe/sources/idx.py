@@ -98,6 +98,60 @@ def _inflate_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         )
 
 
+def _inflate_head(data: bytes | None, keep: int = IMAGES_HEADER, step: int = 1 << 20):
+    """``(first keep bytes, inflated length, readable)`` of a gzip stream, inflating ``step`` bytes at a
+    time so a large file is measured without holding its inflated bytes."""
+    if data is None:
+        return None, None, False
+    head, total = b"", 0
+    try:
+        while data:
+            d = zlib.decompressobj(wbits=31)
+            chunk = d.decompress(data, step)
+            while True:
+                if len(head) < keep:
+                    head += chunk[:keep - len(head)]
+                total += len(chunk)
+                if d.eof or not d.unconsumed_tail:
+                    break
+                chunk = d.decompress(d.unconsumed_tail, step)
+            if not d.eof:
+                rest = d.flush()
+                total += len(rest)
+                if not d.eof:
+                    return None, None, False
+            data = d.unused_data
+    except zlib.error:
+        return None, None, False
+    return head, total, True
+
+
+def _head_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        heads = [_inflate_head(b) for b in batch.column("content").to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("path"), pa.array([h[0] for h in heads], pa.binary()),
+             pa.array([h[1] for h in heads], pa.int64()), pa.array([h[2] for h in heads])],
+            names=["path", "content", "bytes", "readable"],
+        )
+
+
+def expand_heads(files: DataFrame) -> DataFrame:
+    """The listing with each file's first header bytes and inflated length, for audits.
+
+    Plain files keep their bytes in the JVM; gzip files are inflated in a streaming pass that keeps only
+    the header, so auditing a large compressed file never holds its inflated payload.
+    """
+    plain = files.where(~F.col("path").endswith(".gz")).select(
+        "path", "content", F.length("content").cast("bigint").alias("bytes"), F.lit(True).alias("readable"))
+    inflated = (
+        files.where(F.col("path").endswith(".gz"))
+        .select("path", "content")
+        .mapInArrow(_head_batches, "path string, content binary, bytes bigint, readable boolean")
+    )
+    return describe(plain.unionByName(inflated))
+
+
 def expand(files: DataFrame) -> DataFrame:
     """The listing with gzip content inflated; ``readable`` is false where a gzip stream is broken.
 
@@ -126,7 +180,7 @@ def headers(files: DataFrame) -> DataFrame:
     Every field is read from the file's own bytes whatever its magic; a field is null when the file is
     too short to hold it, and height and width are null for labels files.
     """
-    expanded = expand(files)
+    expanded = expand_heads(files)
     images = F.col("side") == "images"
     return expanded.select(
         "path", "shard", "side", "split", "gzipped", "readable",
@@ -134,7 +188,7 @@ def headers(files: DataFrame) -> DataFrame:
         word(4).alias("count"),
         F.when(images, word(8)).alias("height"),
         F.when(images, word(12)).alias("width"),
-        F.length("content").cast("bigint").alias("bytes"),
+        "bytes",
     )
 
 
