@@ -19,6 +19,7 @@ from pixelframe.operators import classifier as clf
 from pixelframe.operators import images as ops
 from pixelframe.operators import metrics
 from pixelframe.operators import warps
+from pixelframe.plans import warp_jobs
 from pixelframe.session import fresh_dir, timed
 from pixelframe.sources import idx
 from pixelframe.sources.tables import read_table
@@ -342,9 +343,7 @@ def robustness_by_warp(spark: SparkSession, folder: str, model_id: str = DEFAULT
 
 def train_with_augmentation(spark: SparkSession, folder: str, k: int = clf.DEFAULT_K) -> DataFrame:
     """Train on the augmented 28x28 training table, save the pipeline, and predict the t10k digit images."""
-    from pixelframe.plans.warp_jobs import augment_training_set
-
-    train = ops.to_features(augment_training_set(spark, folder), keep=["shard", "image_id", "warp_id"])
+    train = ops.to_features(warp_jobs.augment_training_set(spark, folder), keep=["shard", "image_id", "warp_id"])
     pipeline = train_and_save(spark, train, "train_with_augmentation", k)
     test = ops.to_features(digit_images(spark, folder, "t10k", 28, 28))
     return predict_held_out(pipeline, test)
