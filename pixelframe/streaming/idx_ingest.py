@@ -6,6 +6,9 @@ the idempotent batch ingest (:mod:`pixelframe.sources.ingest`), which writes ok
 quarantines the rest. A file whose partner has not landed stays pending in the landed table until a
 later batch brings the partner. A replayed batch after a restart re-appends its files (read back
 de-duplicated by path) and finds its shards already decided, so nothing lands twice.
+
+The landed table is partitioned by a hash bucket of the shard, so a batch reads back only the buckets of
+the shards it touched rather than every file landed so far.
 """
 
 from __future__ import annotations
@@ -20,7 +23,9 @@ from pixelframe.sources import ingest
 from pixelframe.sources.tables import stream_path
 
 FILE_SCHEMA = "path string, modification_time timestamp, length bigint, content binary"
-LANDED_SCHEMA = "path string, modification_time timestamp, content binary, batch bigint"
+LANDED_SCHEMA = "path string, modification_time timestamp, content binary, batch bigint, bucket int"
+# Hash buckets of the landed table; a batch touching few shards reads few of them.
+BUCKETS = 256
 
 
 def file_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -31,12 +36,18 @@ def file_stream(spark: SparkSession, source: str, files_per_trigger: int | None
     return reader.parquet(stream_path(source))
 
 
-def landed(spark: SparkSession, out: str) -> DataFrame:
-    """Every file landed so far, each path once (its latest copy)."""
+def _bucket(shard: F.Column) -> F.Column:
+    return F.pmod(F.xxhash64(shard), F.lit(BUCKETS)).cast("int")
+
+
+def landed(spark: SparkSession, out: str, buckets: list[int] | None = None) -> DataFrame:
+    """Every file landed so far (or in ``buckets`` only), each path once."""
     try:
         rows = spark.read.schema(LANDED_SCHEMA).parquet(f"{out}/landed")
     except AnalysisException:
         rows = spark.createDataFrame([], LANDED_SCHEMA)
+    if buckets is not None:
+        rows = rows.where(F.col("bucket").isin(buckets))
     return rows.dropDuplicates(["path"])
 
 
@@ -45,10 +56,15 @@ def decide_batch(out: str):
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.select("path", "modification_time", "content", F.lit(batch_id).alias("batch")) \
-            .write.mode("append").parquet(f"{out}/landed")
-        touched = idx.describe(batch.select("path")).where(F.col("shard").isNotNull()).select("shard").distinct()
-        files = idx.describe(landed(spark, out)).join(touched, "shard", "left_semi").select("path", "content")
+        described = idx.describe(batch.select("path", "modification_time", "content"))
+        (described.select("path", "modification_time", "content", F.lit(batch_id).alias("batch"),
+                          _bucket(F.coalesce(F.col("shard"), F.col("path"))).alias("bucket"))
+         .write.mode("append").partitionBy("bucket").parquet(f"{out}/landed"))
+        touched = described.where(F.col("shard").isNotNull()).select("shard").distinct()
+        # At most BUCKETS small integers reach the driver, whatever the batch size.
+        buckets = [r["b"] for r in touched.select(_bucket(F.col("shard")).alias("b")).distinct().collect()]
+        files = (idx.describe(landed(spark, out, buckets)).join(touched, "shard", "left_semi")
+                 .select("path", "content"))
         pairs = idx.IdxListing(files).audit.where(F.col("status") != "missing_file")
         ingest.ingest(spark, files, out, pairs=pairs)
 
