@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelframe.llm.pieces import PieceEncoder, per_value, tokenizer_file
+from pixelframe.llm.pieces import PieceEncoder, kept_encoder, per_value, tokenizer_file
 from pixelframe.session import read_table
 
 #: The split pattern of the vocabulary: contractions, words, numbers, other signs and white space.
@@ -87,7 +87,7 @@ def byte_encoder(model: bytes, pattern: str = PATTERN) -> PieceEncoder:
 def encode_bpe(text: Column, tokens: list[bytes], pattern: str = PATTERN) -> Column:
     """The ids of each text as little-endian 32-bit integers; null and empty texts give no ids."""
     model = sentencepiece_model(tokens)
-    return per_value(lambda: byte_encoder(model, pattern).encode, "binary", pa.binary())(text)
+    return per_value(lambda: kept_encoder(byte_encoder, model, pattern).encode, "binary", pa.binary())(text)
 
 
 def decode_bpe(ids: Column, tokens: list[bytes]) -> Column:

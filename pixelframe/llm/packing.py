@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelframe.llm.pieces import json_encoder, tokenizer_file
+from pixelframe.llm.pieces import json_encoder, kept_encoder, tokenizer_file
 from pixelframe.session import read_table
 
 WINDOW = 4096
@@ -114,7 +114,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, window: int
     end = int(end_id).to_bytes(4, "little")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = json_encoder(definition)
+        encoder = kept_encoder(json_encoder, definition)
         packer = SumOfSquaresPacker(window, TaskContext.get().partitionId() << 40)
 
         def packed() -> pa.RecordBatch:

@@ -9,13 +9,16 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 from array import array
 from collections.abc import Callable, Iterator
+from types import ModuleType
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_LATIN = "".join(c for c in map(chr, range(65, 256)) if c.isalpha() and c not in "ªµº")
 _MARK = "\x1f"
 _IRREGULAR = re.compile(rf"\s\s|{_MARK}")
 _BEFORE_WORD = re.compile(r"(?<=.)(?= \S)", re.S)
@@ -65,23 +68,53 @@ class PieceEncoder:
         if None in found:
             if len(self.known) > self.limit:
                 self.known = {"": b""}
-            self._learn(set(pieces).difference(self.known))
-            found = map(self.known.__getitem__, pieces)
+                found = [None] * len(pieces)
+            missing = [i for i, ids in enumerate(found) if ids is None]
+            self._learn({pieces[i] for i in missing})
+            for i in missing:
+                found[i] = self.known[pieces[i]]
         return b"".join(found)
 
 
+def kept_encoder(make: Callable[..., PieceEncoder], *definition) -> PieceEncoder:
+    """``make(*definition)``, kept with all pieces it has learned for later tasks of the same worker process.
+
+    Functions can reach a worker as copies whose globals last for one task, so a module of the process holds it.
+    """
+    memory = sys.modules.setdefault("piece_encoder_memory", ModuleType("piece_encoder_memory"))
+    key = (make.__qualname__, definition)
+    if getattr(memory, "key", None) != key:
+        memory.key, memory.encoder = key, make(*definition)
+    return memory.encoder
+
+
 def json_encoder(definition: str) -> PieceEncoder:
     """An encoder for a BPE tokenizer given as the text of its JSON file.
 
-    Special tokens are not added, and their names in a text are ordinary text.
+    Special tokens are not added, and their names in a text are ordinary text. A word of Latin letters is one
+    pre-token whose form follows letter by letter, so it goes to the merge model directly.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
-    return PieceEncoder(
-        lambda pieces: [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)])
+
+    def form(text: str) -> str:
+        """What the merge model gets for a text that is one pre-token."""
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text))
+
+    forms = {ord(letter): form(letter) for letter in _LATIN}
+    forms[ord(" ")] = form(" a").removesuffix(form("a"))
+    word, merge = re.compile(f" ?[{_LATIN}]+").fullmatch, tokenizer.model.tokenize
+
+    def encode_pieces(pieces: list[str]) -> list[list[int]]:
+        others = [p for p in pieces if not word(p)]
+        encoded = iter(tokenizer.encode_batch_fast(others, add_special_tokens=False) if others else ())
+        return [[t.id for t in merge(p.translate(forms))] if word(p) else next(encoded).ids for p in pieces]
+
+    return PieceEncoder(encode_pieces)
 
 
 def per_value(make: Callable[[], Callable], returns: str, arrow: pa.DataType) -> Callable[..., Column]:

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelframe.llm.pieces import json_encoder, tokenizer_file
+from pixelframe.llm.pieces import json_encoder, kept_encoder, tokenizer_file
 from pixelframe.session import fresh_dir, read_table
 
 RANK_BYTES = 64  # bitmap bytes for each entry of a rank directory
@@ -97,7 +97,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str, end_id: int =
                         ("ends", pa.list_(pa.int64())), ("codes", pa.binary())])
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, start = json_encoder(definition), TaskContext.get().partitionId(), 0
+        encoder, part, start = kept_encoder(json_encoder, definition), TaskContext.get().partitionId(), 0
         doc_ids: list = []
         texts: list[bytes] = []
         size = 0
