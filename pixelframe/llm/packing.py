@@ -34,6 +34,7 @@ class SumOfSquaresPacker:
         self.window, self.next_sequence, self.max_open = window, first_sequence, max_open
         self.counts = np.zeros(window + 1, "int64")  # open windows at each fill level; the ends stay 0
         self.open: list[list[list[tuple]]] = [[] for _ in range(window + 1)]
+        self.waiting = 0  # open windows
         self.rows: list[tuple] = []
 
     def add(self, doc_id: int | None, ids: bytes) -> None:
@@ -46,20 +47,25 @@ class SumOfSquaresPacker:
             self._place((doc_id, whole, ids[4 * whole:], total), total - whole)
 
     def _place(self, piece: tuple, size: int) -> None:
-        before, after = self.counts[:self.window - size + 1], self.counts[size:]
-        growth = np.where(before > 0, 2 * (after - before) + 2, np.iinfo("int64").max)
-        growth[-1] -= before[-1] > 0  # a full window leaves the levels
-        growth[0] = 2 * after[0] + 1  # a new window joins them
-        level = len(growth) - 1 - int(growth[::-1].argmin())  # of equal levels, the fullest
+        counts, target = self.counts, self.window - size
+        levels = np.flatnonzero(counts[:target + 1])
+        # How much the sum of squares grows if a window of each level, or a new one, takes the piece.
+        growth = 2 * (counts[levels + size] - counts[levels]) + 2
+        if len(levels) and levels[-1] == target:
+            growth[-1] -= 1  # a full window leaves the levels
+        best = len(growth) - 1 - int(growth[::-1].argmin()) if len(growth) else -1  # of equal levels, the fullest
+        level = int(levels[best]) if best >= 0 and growth[best] <= 2 * counts[size] + 1 else 0
         pieces = self.open[level].pop() if level else []
         self.counts[level] -= level > 0
         pieces.append(piece)
         if level + size == self.window:
+            self.waiting -= 1
             self._close(pieces)
             return
         self.open[level + size].append(pieces)
         self.counts[level + size] += 1
-        if self.counts.sum() > self.max_open:
+        self.waiting += level == 0
+        if self.waiting > self.max_open:
             self.finish(last=False)
 
     def _close(self, pieces: list[tuple]) -> None:
@@ -79,6 +85,7 @@ class SumOfSquaresPacker:
         pieces = [p for level in reversed(self.open) for window in level for p in window][::-1]
         self.open = [[] for _ in range(self.window + 1)]
         self.counts[:] = 0
+        self.waiting = 0
         left = sum(len(p[2]) // 4 for p in pieces)
         while left and (last or left >= self.window):
             room = size = min(self.window, 1 << left.bit_length() - 1)
@@ -95,7 +102,7 @@ class SumOfSquaresPacker:
             left -= size
         if left:
             self.open[left].append(pieces[::-1])
-            self.counts[left] = 1
+            self.counts[left] = self.waiting = 1
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, window: int = WINDOW,

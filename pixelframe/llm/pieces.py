@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 _LATIN = "".join(c for c in map(chr, range(65, 256)) if c.isalpha() and c not in "ªµº")
 _MARK = "\x1f"
 _IRREGULAR = re.compile(rf"\s\s|{_MARK}")
+_WORD_AND_SIGNS = re.compile(r"(.*[^\W\d_])([!-/:-@\[-`{-~]+)", re.S).fullmatch
 _BEFORE_WORD = re.compile(r"(?<=.)(?= \S)", re.S)
 
 
@@ -42,22 +43,32 @@ def split_pieces(text: str) -> list[str]:
 class PieceEncoder:
     """Encodes texts to little-endian 32-bit ids through a bounded memory of pieces.
 
-    ``encode_pieces`` gets a list of distinct pieces and returns the ids of each. The memory is emptied when
-    it holds ``limit`` pieces, which changes speed and never results.
+    ``encode_pieces`` gets a list of distinct pieces and returns the ids of each. The memory has two halves of
+    ``limit`` pieces each. When the recent half is full it becomes the older one, whose pieces move back when they
+    are met again, so frequent pieces stay. The limit changes speed and never results.
     """
 
     def __init__(self, encode_pieces: Callable[[list[str]], list[list[int]]], limit: int = 1_000_000):
         self.encode_pieces = encode_pieces
         self.limit = limit
         self.known: dict[str, bytes] = {"": b""}
-
-    def _learn(self, pieces: set[str]) -> None:
-        # A full stop or comma after a letter is a token of its own.
-        ends = [p for p in pieces if p[-1:] in (".", ",") and p[-2:-1].isalpha()]
-        wanted = list(pieces.difference(ends).union([p[:-1] for p in ends], (".", ",")).difference(self.known))
-        self.known.update((p, array("I", ids).tobytes()) for p, ids in zip(wanted, self.encode_pieces(wanted)))
-        for p in ends:
-            self.known[p] = self.known[p[:-1]] + self.known[p[-1]]
+        self.older: dict[str, bytes] = {}
+
+    def _learn(self, pieces: set[str]) -> dict[str, bytes]:
+        """The ids of pieces that the recent half lacks."""
+        known, older = self.known, self.older
+        found = {p: older[p] for p in pieces if p in older}
+        new = pieces.difference(found)
+        # Signs after a letter are a token of their own, so a known word needs no new merges.
+        ends = {p: match.groups() for p in new if (match := _WORD_AND_SIGNS(p))}
+        if ends:
+            parts = {part for pair in ends.values() for part in pair}
+            found.update({p: known.get(p) or older[p] for p in parts if p in known or p in older})
+            new = new.difference(ends).union(parts.difference(found))
+        wanted = list(new)
+        found.update((p, array("I", ids).tobytes()) for p, ids in zip(wanted, self.encode_pieces(wanted)))
+        found.update((p, found[word] + found[signs]) for p, (word, signs) in ends.items())
+        return found
 
     def encode(self, text: str | None) -> bytes:
         """The ids of one text; a null text has none."""
@@ -66,13 +77,13 @@ class PieceEncoder:
         pieces = split_pieces(text)
         found = list(map(self.known.get, pieces))
         if None in found:
-            if len(self.known) > self.limit:
-                self.known = {"": b""}
-                found = [None] * len(pieces)
             missing = [i for i, ids in enumerate(found) if ids is None]
-            self._learn({pieces[i] for i in missing})
+            learned = self._learn({pieces[i] for i in missing})
             for i in missing:
-                found[i] = self.known[pieces[i]]
+                found[i] = learned[pieces[i]]
+            if len(self.known) > self.limit:
+                self.older, self.known = self.known, {"": b""}
+            self.known.update(learned)
         return b"".join(found)
 
 
@@ -110,9 +121,13 @@ def json_encoder(definition: str) -> PieceEncoder:
     word, merge = re.compile(f" ?[{_LATIN}]+").fullmatch, tokenizer.model.tokenize
 
     def encode_pieces(pieces: list[str]) -> list[list[int]]:
-        others = [p for p in pieces if not word(p)]
-        encoded = iter(tokenizer.encode_batch_fast(others, add_special_tokens=False) if others else ())
-        return [[t.id for t in merge(p.translate(forms))] if word(p) else next(encoded).ids for p in pieces]
+        ids = [[t.id for t in merge(p.translate(forms))] if word(p) else None for p in pieces]
+        others = [i for i, found in enumerate(ids) if found is None]
+        if others:
+            encoded = tokenizer.encode_batch_fast([pieces[i] for i in others], add_special_tokens=False)
+            for i, result in zip(others, encoded):
+                ids[i] = result.ids
+        return ids
 
     return PieceEncoder(encode_pieces)
 
