@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 
 _LATIN = "".join(c for c in map(chr, range(65, 256)) if c.isalpha() and c not in "ªµº")
 _MARK = "\x1f"
-_IRREGULAR = re.compile(rf"\s\s|{_MARK}")
-_WORD_AND_SIGNS = re.compile(r"(.*[^\W\d_])([!-/:-@\[-`{-~]+)", re.S).fullmatch
+_SIGNS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum())
 _BEFORE_WORD = re.compile(r"(?<=.)(?= \S)", re.S)
 
 
@@ -31,60 +30,96 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def split_pieces(text: str) -> list[str]:
-    """Cut ``text`` where a pre-token certainly starts: before a space and a word, and around line ends.
+    """Cut ``text`` before each space and around each line end.
 
-    Runs of white space can form one token, so a text that holds any is cut before words only.
+    That is right where white space stands alone. Runs of it can form one token, and then some piece is not
+    :func:`is_regular`; such a text must be cut by :func:`split_before_words`.
     """
-    if _IRREGULAR.search(text):
-        return _BEFORE_WORD.split(text)
     return text.replace(" ", _MARK + " ").replace("\n", _MARK + "\n" + _MARK).split(_MARK)
 
 
+def is_regular(piece: str) -> bool:
+    """Whether a piece is a word, with or without a space before it, or a line end."""
+    return piece == "\n" or piece.split() == [piece.removeprefix(" ")]
+
+
+def split_before_words(text: str) -> list[str]:
+    """Cut ``text`` before each space that a visible character follows, which always starts a pre-token."""
+    return _BEFORE_WORD.split(text)
+
+
 class PieceEncoder:
     """Encodes texts to little-endian 32-bit ids through a bounded memory of pieces.
 
-    ``encode_pieces`` gets a list of distinct pieces and returns the ids of each. The memory has two halves of
-    ``limit`` pieces each. When the recent half is full it becomes the older one, whose pieces move back when they
-    are met again, so frequent pieces stay. The limit changes speed and never results.
+    ``encode_pieces`` gets a list of distinct pieces and returns the ids of each. The first ``common`` pieces met,
+    among them the most frequent ones, stay in a small table of their own. The others have two tables of ``limit``
+    pieces each; when the recent one is full it becomes the older one, from which pieces move back when they are met
+    again. Neither number changes results.
     """
 
-    def __init__(self, encode_pieces: Callable[[list[str]], list[list[int]]], limit: int = 1_000_000):
+    def __init__(self, encode_pieces: Callable[[list[str]], list[list[int]]], limit: int = 1_000_000,
+                 common: int = 100_000):
         self.encode_pieces = encode_pieces
-        self.limit = limit
-        self.known: dict[str, bytes] = {"": b""}
+        self.limit, self.most_common = limit, common
+        self.common: dict[str, bytes] = {}
+        self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
-    def _learn(self, pieces: set[str]) -> dict[str, bytes]:
-        """The ids of pieces that the recent half lacks."""
-        known, older = self.known, self.older
-        found = {p: older[p] for p in pieces if p in older}
-        new = pieces.difference(found)
-        # Signs after a letter are a token of their own, so a known word needs no new merges.
-        ends = {p: match.groups() for p in new if (match := _WORD_AND_SIGNS(p))}
-        if ends:
-            parts = {part for pair in ends.values() for part in pair}
-            found.update({p: known.get(p) or older[p] for p in parts if p in known or p in older})
-            new = new.difference(ends).union(parts.difference(found))
+    def _remembered(self, piece: str) -> bytes | None:
+        return self.recent.get(piece) or self.common.get(piece) or self.older.get(piece)
+
+    def _find(self, pieces: set[str]) -> dict[str, bytes]:
+        """The ids of pieces that are not common, remembered or encoded."""
+        recent, older = self.recent, self.older
+        found = {p: ids for p in pieces if (ids := recent.get(p) or self.common.get(p))}
+        if len(found) == len(pieces):
+            return found
+        learned: dict[str, bytes] = {}
+        new, ends = set(), []
+        for p in pieces.difference(found):
+            if ids := older.get(p):
+                learned[p] = ids
+            elif (word := p.rstrip(_SIGNS)) != p and word[-1:].lower().isalpha():
+                # Signs after a letter are a token of their own, so a known word needs no new merges.
+                ends.append((p, word, p[len(word):]))
+            else:
+                new.add(p)
+        for part in {part for _, *parts in ends for part in parts}.difference(new):
+            if ids := self._remembered(part):
+                learned[part] = ids
+            else:
+                new.add(part)
         wanted = list(new)
-        found.update((p, array("I", ids).tobytes()) for p, ids in zip(wanted, self.encode_pieces(wanted)))
-        found.update((p, found[word] + found[signs]) for p, (word, signs) in ends.items())
-        return found
+        learned.update((p, array("I", ids).tobytes()) for p, ids in zip(wanted, self.encode_pieces(wanted)))
+        learned.update((p, learned[word] + learned[signs]) for p, word, signs in ends)
+        if len(self.common) < self.most_common:
+            self.common.update(learned)
+        else:
+            if len(recent) > self.limit:
+                self.older, self.recent = recent, {}
+            self.recent.update(learned)
+        return found | learned
 
     def encode(self, text: str | None) -> bytes:
         """The ids of one text; a null text has none."""
         if not text:
             return b""
-        pieces = split_pieces(text)
-        found = list(map(self.known.get, pieces))
-        if None in found:
-            missing = [i for i, ids in enumerate(found) if ids is None]
-            learned = self._learn({pieces[i] for i in missing})
-            for i in missing:
-                found[i] = learned[pieces[i]]
-            if len(self.known) > self.limit:
-                self.older, self.known = self.known, {"": b""}
-            self.known.update(learned)
-        return b"".join(found)
+        if _MARK not in text:
+            pieces = split_pieces(text)
+            ids = list(map(self.common.get, pieces))
+            others = [i for i, found in enumerate(ids) if found is None]
+            distinct = {pieces[i] for i in others}
+            if all(map(is_regular, distinct)):
+                found = self._find(distinct)
+                for i in others:
+                    ids[i] = found[pieces[i]]
+                return b"".join(ids)
+        pieces = split_before_words(text)
+        distinct = set(pieces)
+        runs = [p for p in distinct if not is_regular(p)]
+        found = self._find(distinct.difference(runs))
+        found.update((p, array("I", ids).tobytes()) for p, ids in zip(runs, self.encode_pieces(runs)))
+        return b"".join(map(found.__getitem__, pieces))
 
 
 def kept_encoder(make: Callable[..., PieceEncoder], *definition) -> PieceEncoder:
