@@ -12,10 +12,11 @@ import struct
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelframe.llm.pieces import PieceEncoder, kept_encoder, per_value, tokenizer_file
+from pixelframe.llm.pieces import PieceEncoder, kept_encoder, per_array, tokenizer_file
 from pixelframe.session import read_table
 
 #: The split pattern of the vocabulary: contractions, words, numbers, other signs and white space.
@@ -87,7 +88,7 @@ def byte_encoder(model: bytes, pattern: str = PATTERN) -> PieceEncoder:
 def encode_bpe(text: Column, tokens: list[bytes], pattern: str = PATTERN) -> Column:
     """The ids of each text as little-endian 32-bit integers; null and empty texts give no ids."""
     model = sentencepiece_model(tokens)
-    return per_value(lambda: kept_encoder(byte_encoder, model, pattern).encode, "binary", pa.binary())(text)
+    return per_array(lambda: kept_encoder(byte_encoder, model, pattern).encode, "binary")(text)
 
 
 def decode_bpe(ids: Column, tokens: list[bytes]) -> Column:
@@ -99,10 +100,22 @@ def decode_bpe(ids: Column, tokens: list[bytes]) -> Column:
 
         processor = SentencePieceProcessor(model_proto=model)
         byte_of = {c: b for b, c in enumerate(BYTE_CHARS)}
-        pieces = [bytes(map(byte_of.__getitem__, processor.id_to_piece(i))) for i in range(len(tokens))]
-        return lambda value: b"".join(map(pieces.__getitem__, np.frombuffer(value or b"", "<u4").tolist()))
-
-    return per_value(decoder, "binary", pa.binary())(ids)
+        pieces = pa.array([bytes(map(byte_of.__getitem__, processor.id_to_piece(i))) for i in range(len(tokens))])
+
+        def decode(values: pa.Array) -> pa.Array:
+            values = pc.fill_null(values, b"")
+            found = np.concatenate([[0], np.cumsum(pc.binary_length(values).to_numpy() // 4)]).astype("int32")
+            start = np.frombuffer(values.buffers()[1], "int32", 1, 4 * values.offset)[0] if len(values) else 0
+            all_ids = np.frombuffer(values.buffers()[2] or b"", "<u4", found[-1], start)
+            decoded = pieces.take(pa.array(all_ids))
+            # The bytes of all texts lie in one buffer in order; a text ends where its last token does.
+            ends = np.frombuffer(decoded.buffers()[1], "int32", len(decoded) + 1) if len(decoded) else np.zeros(1, "int32")
+            return pa.Array.from_buffers(pa.binary(), len(values),
+                                         [None, pa.py_buffer(ends[found].astype("int32")), decoded.buffers()[2]])
+
+        return decode
+
+    return per_array(decoder, "binary")(ids)
 
 
 def byte_bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:

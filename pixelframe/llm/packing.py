@@ -130,8 +130,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, window: int
             return pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, _PIECES)], schema=_PIECES)
 
         for batch in batches:
-            for doc_id, text in zip(batch[0].to_pylist(), batch[1]):
-                packer.add(doc_id, encoder.encode(text.as_py()) + end)
+            for doc_id, ids in zip(batch[0].to_pylist(), encoder.encode(batch[1])):
+                packer.add(doc_id, ids.as_py() + end)
                 if len(packer.rows) >= 2000:
                     yield packed()
         packer.finish()

@@ -14,13 +14,18 @@ from array import array
 from collections.abc import Callable, Iterator
 from types import ModuleType
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _LATIN = "".join(c for c in map(chr, range(65, 256)) if c.isalpha() and c not in "ªµº")
-_MARK = "\x1f"
 _SIGNS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum())
+_MARK = "\x1f"
+_SPACE = r"[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+#: White space in runs, or the mark itself.
+_RUNS = f"{_SPACE}{{2}}|{_MARK}"
 _BEFORE_WORD = re.compile(r"(?<=.)(?= \S)", re.S)
 
 
@@ -29,18 +34,13 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def split_pieces(text: str) -> list[str]:
-    """Cut ``text`` before each space and around each line end.
+def split_pieces(texts: pa.Array) -> pa.Array:
+    """The pieces of each text: cut before each space and around each line end.
 
-    That is right where white space stands alone. Runs of it can form one token, and then some piece is not
-    :func:`is_regular`; such a text must be cut by :func:`split_before_words`.
+    That is right where white space stands alone. Runs of it can form one token.
     """
-    return text.replace(" ", _MARK + " ").replace("\n", _MARK + "\n" + _MARK).split(_MARK)
-
-
-def is_regular(piece: str) -> bool:
-    """Whether a piece is a word, with or without a space before it, or a line end."""
-    return piece == "\n" or piece.split() == [piece.removeprefix(" ")]
+    marked = pc.replace_substring(texts, " ", _MARK + " ")
+    return pc.split_pattern(pc.replace_substring(marked, "\n", f"{_MARK}\n{_MARK}"), _MARK)
 
 
 def split_before_words(text: str) -> list[str]:
@@ -49,77 +49,67 @@ def split_before_words(text: str) -> list[str]:
 
 
 class PieceEncoder:
-    """Encodes texts to little-endian 32-bit ids through a bounded memory of pieces.
+    """Encodes texts to little-endian 32-bit ids, each distinct piece of a batch once.
 
-    ``encode_pieces`` gets a list of distinct pieces and returns the ids of each. The first ``common`` pieces met,
-    among them the most frequent ones, stay in a small table of their own. The others have two tables of ``limit``
-    pieces each; when the recent one is full it becomes the older one, from which pieces move back when they are met
-    again. Neither number changes results.
+    ``encode_pieces`` gets a list of distinct pieces and returns the ids of each. Pieces are remembered in two tables
+    of ``limit`` pieces: when the recent one is full it becomes the older one, from which pieces move back when they
+    are met again. The limit changes speed and never results.
     """
 
-    def __init__(self, encode_pieces: Callable[[list[str]], list[list[int]]], limit: int = 1_000_000,
-                 common: int = 100_000):
+    def __init__(self, encode_pieces: Callable[[list[str]], list[list[int]]], limit: int = 500_000):
         self.encode_pieces = encode_pieces
-        self.limit, self.most_common = limit, common
-        self.common: dict[str, bytes] = {}
+        self.limit = limit
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
-    def _remembered(self, piece: str) -> bytes | None:
-        return self.recent.get(piece) or self.common.get(piece) or self.older.get(piece)
-
-    def _find(self, pieces: set[str]) -> dict[str, bytes]:
-        """The ids of pieces that are not common, remembered or encoded."""
-        recent, older = self.recent, self.older
-        found = {p: ids for p in pieces if (ids := recent.get(p) or self.common.get(p))}
-        if len(found) == len(pieces):
-            return found
-        learned: dict[str, bytes] = {}
-        new, ends = set(), []
-        for p in pieces.difference(found):
-            if ids := older.get(p):
-                learned[p] = ids
-            elif (word := p.rstrip(_SIGNS)) != p and word[-1:].lower().isalpha():
+    def _ids(self, pieces: list[str]) -> list[bytes]:
+        """The ids of distinct pieces, remembered or encoded."""
+        known = self.recent
+        ids = list(map(known.get, pieces))
+        missing = [i for i, found in enumerate(ids) if found is None]
+        new, ends = {}, []
+        for i in missing:
+            piece = pieces[i]
+            if found := self.older.get(piece):
+                known[piece] = found
+            elif (word := piece.rstrip(_SIGNS)) != piece and word[-1:].lower().isalpha():
                 # Signs after a letter are a token of their own, so a known word needs no new merges.
-                ends.append((p, word, p[len(word):]))
-            else:
-                new.add(p)
-        for part in {part for _, *parts in ends for part in parts}.difference(new):
-            if ids := self._remembered(part):
-                learned[part] = ids
+                ends.append((piece, word, piece[len(word):]))
+                for part in ends[-1][1:]:
+                    if part not in known:
+                        new[part] = None
             else:
-                new.add(part)
-        wanted = list(new)
-        learned.update((p, array("I", ids).tobytes()) for p, ids in zip(wanted, self.encode_pieces(wanted)))
-        learned.update((p, learned[word] + learned[signs]) for p, word, signs in ends)
-        if len(self.common) < self.most_common:
-            self.common.update(learned)
-        else:
-            if len(recent) > self.limit:
-                self.older, self.recent = recent, {}
-            self.recent.update(learned)
-        return found | learned
-
-    def encode(self, text: str | None) -> bytes:
-        """The ids of one text; a null text has none."""
-        if not text:
-            return b""
-        if _MARK not in text:
-            pieces = split_pieces(text)
-            ids = list(map(self.common.get, pieces))
-            others = [i for i, found in enumerate(ids) if found is None]
-            distinct = {pieces[i] for i in others}
-            if all(map(is_regular, distinct)):
-                found = self._find(distinct)
-                for i in others:
-                    ids[i] = found[pieces[i]]
-                return b"".join(ids)
-        pieces = split_before_words(text)
-        distinct = set(pieces)
-        runs = [p for p in distinct if not is_regular(p)]
-        found = self._find(distinct.difference(runs))
-        found.update((p, array("I", ids).tobytes()) for p, ids in zip(runs, self.encode_pieces(runs)))
-        return b"".join(map(found.__getitem__, pieces))
+                new[piece] = None
+        known.update((p, array("I", found).tobytes()) for p, found in zip(new, self.encode_pieces(list(new))))
+        known.update((p, known[word] + known[signs]) for p, word, signs in ends)
+        for i in missing:
+            ids[i] = known[pieces[i]]
+        if len(known) > self.limit:
+            self.older, self.recent = known, {}
+        return ids
+
+    def _joined(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each list of pieces, one after another."""
+        coded = pieces.flatten().dictionary_encode()
+        ids = pa.array(self._ids(coded.dictionary.to_pylist()), pa.binary()).take(coded.indices)
+        # All ids already lie in one buffer in the order of the texts, so only the texts' ends are needed.
+        ends = np.frombuffer(ids.buffers()[1], "int32", len(ids) + 1) if len(ids) else np.zeros(1, "int32")
+        places = pieces.offsets.to_numpy()
+        offsets = pa.py_buffer(ends[places - places[0]].astype("int32"))
+        return pa.Array.from_buffers(pa.binary(), len(pieces), [None, offsets, ids.buffers()[2]])
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text as binary values; null and empty texts have none."""
+        texts = pc.fill_null(texts, "")
+        runs = pc.match_substring_regex(texts, _RUNS).to_numpy(zero_copy_only=False)
+        if not runs.any():
+            return self._joined(split_pieces(texts))
+        order = np.argsort(runs, kind="stable")
+        plain, others = np.split(order, [len(runs) - runs.sum()])
+        cut = [split_before_words(t) for t in texts.take(pa.array(others)).to_pylist()]
+        found = [self._joined(split_pieces(texts.take(pa.array(plain)))),
+                 self._joined(pa.array(cut, pa.list_(pa.string())))]
+        return pa.concat_arrays(found).take(pa.array(np.argsort(order)))
 
 
 def kept_encoder(make: Callable[..., PieceEncoder], *definition) -> PieceEncoder:
@@ -167,18 +157,27 @@ def json_encoder(definition: str) -> PieceEncoder:
     return PieceEncoder(encode_pieces)
 
 
-def per_value(make: Callable[[], Callable], returns: str, arrow: pa.DataType) -> Callable[..., Column]:
-    """A column function that applies ``make()``'s function to each value, made once per task.
+def per_array(make: Callable[[], Callable[[pa.Array], pa.Array]], returns: str) -> Callable[..., Column]:
+    """A column function that applies ``make()``'s function to Arrow arrays of values, made once per task.
 
-    Values travel in Arrow batches; the other columns of the table stay in the JVM.
+    Only this column travels to Python; the other columns of the table stay in the JVM.
     """
     def apply(column: Column) -> Column:
         def batches(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
             function = make()
             for values in arrays:
-                yield pa.array([function(v.as_py()) for v in values], arrow)
+                yield function(values)
 
         batches.__annotations__ = {"arrays": Iterator[pa.Array], "return": Iterator[pa.Array]}
         return F.arrow_udf(batches, returns)(column)
 
     return apply
+
+
+def per_value(make: Callable[[], Callable], returns: str, arrow: pa.DataType) -> Callable[..., Column]:
+    """As :func:`per_array`, for a function of one value."""
+    def function() -> Callable[[pa.Array], pa.Array]:
+        of_value = make()
+        return lambda values: pa.array([of_value(v.as_py()) for v in values], arrow)
+
+    return per_array(function, returns)

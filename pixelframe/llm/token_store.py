@@ -109,9 +109,9 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str, end_id: int =
                                     zip((part, start, doc_ids, ends, codes), fields)], schema=fields)
 
         for batch in batches:
-            for doc_id, text in zip(batch[0].to_pylist(), batch[1]):
+            for doc_id, ids in zip(batch[0].to_pylist(), encoder.encode(batch[1])):
                 doc_ids.append(doc_id)
-                texts.append(encoder.encode(text.as_py()) + end)
+                texts.append(ids.as_py() + end)
                 size += len(texts[-1]) // 4
                 if size >= segment_tokens:
                     yield segment()
