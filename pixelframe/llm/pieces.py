@@ -56,7 +56,7 @@ class PieceEncoder:
     are met again. The limit changes speed and never results.
     """
 
-    def __init__(self, encode_pieces: Callable[[list[str]], list[list[int]]], limit: int = 500_000):
+    def __init__(self, encode_pieces: Callable[[list[str]], list[list[int]]], limit: int = 300_000):
         self.encode_pieces = encode_pieces
         self.limit = limit
         self.recent: dict[str, bytes] = {}
@@ -112,6 +112,11 @@ class PieceEncoder:
         return pa.concat_arrays(found).take(pa.array(np.argsort(order)))
 
 
+def slices(batch: pa.Array | pa.RecordBatch, rows: int = 1500) -> Iterator:
+    """A batch in parts of few rows, so that what is made from them stays small; an empty batch is one part."""
+    return (batch.slice(at, rows) for at in range(0, max(len(batch), 1), rows))
+
+
 def kept_encoder(make: Callable[..., PieceEncoder], *definition) -> PieceEncoder:
     """``make(*definition)``, kept with all pieces it has learned for later tasks of the same worker process.
 
@@ -166,7 +171,8 @@ def per_array(make: Callable[[], Callable[[pa.Array], pa.Array]], returns: str)
         def batches(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
             function = make()
             for values in arrays:
-                yield function(values)
+                for part in slices(values):
+                    yield function(part)
 
         batches.__annotations__ = {"arrays": Iterator[pa.Array], "return": Iterator[pa.Array]}
         return F.arrow_udf(batches, returns)(column)

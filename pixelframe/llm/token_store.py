@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelframe.llm.pieces import json_encoder, kept_encoder, tokenizer_file
+from pixelframe.llm.pieces import json_encoder, kept_encoder, slices, tokenizer_file
 from pixelframe.session import fresh_dir, read_table
 
 RANK_BYTES = 64  # bitmap bytes for each entry of a rank directory
@@ -108,7 +108,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str, end_id: int =
             return pa.record_batch([pa.array([v], f.type) for v, f in
                                     zip((part, start, doc_ids, ends, codes), fields)], schema=fields)
 
-        for batch in batches:
+        for batch in chain.from_iterable(map(slices, batches)):
             for doc_id, ids in zip(batch[0].to_pylist(), encoder.encode(batch[1])):
                 doc_ids.append(doc_id)
                 texts.append(ids.as_py() + end)
