@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Iterator
-from itertools import accumulate, chain
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -108,7 +108,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str, end_id: int =
             return pa.record_batch([pa.array([v], f.type) for v, f in
                                     zip((part, start, doc_ids, ends, codes), fields)], schema=fields)
 
-        for batch in chain.from_iterable(map(slices, batches)):
+        for batch in (part for whole in batches for part in slices(whole, 4000)):
             for doc_id, ids in zip(batch[0].to_pylist(), encoder.encode(batch[1])):
                 doc_ids.append(doc_id)
                 texts.append(ids.as_py() + end)
