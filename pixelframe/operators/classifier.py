@@ -19,6 +19,7 @@ parameters they carry are bounded by the model shape (pixels x k and the layer s
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -42,9 +43,13 @@ BLOCK_SIZE = 256
 MAX_ITER = 100
 TOL = 1e-7
 
-# Largest parameter list a stage may carry to executors (doubles); a 784-pixel, 32-component model has
+# Parameters (doubles) of the models that one pass over the images scores; a 784-pixel, 32-component model has
 # about 25,000.
-MAX_PARAMETERS = 5_000_000
+GROUP_PARAMETERS = 5_000_000
+
+# Partitions that network training runs over. Sums over partitions round differently, so a fixed number keeps the
+# trained weights the same on every cluster.
+TRAIN_PARTITIONS = 8
 
 PREDICTION_SCHEMA = StructType([
     StructField("label_index_prediction", DoubleType()),
@@ -74,11 +79,6 @@ def _place(rows: np.ndarray, ok: np.ndarray) -> pd.Series:
     return pd.Series(out, dtype=object)
 
 
-def _check_size(values: Sequence[float], what: str) -> None:
-    if len(values) > MAX_PARAMETERS:
-        raise ValueError(f"{what} has {len(values)} values, above the {MAX_PARAMETERS} a stage may carry")
-
-
 class LabelLookup(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
     """Encode label text as its position (a double, from 0) in the label dictionary.
 
@@ -152,7 +152,6 @@ class Projection(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable,
         return np.asarray(self.getOrDefault(self.pc), dtype=np.float64).reshape(-1, k)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        _check_size(self.getOrDefault(self.pc), "the component matrix")
         pc = self.components()
         n, k = pc.shape
 
@@ -200,7 +199,6 @@ class Network(Transformer, HasInputCol, DefaultParamsReadable, DefaultParamsWrit
         return out
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        _check_size(self.getOrDefault(self.weights), "the network")
         layers = self.matrices()
         width = layers[0][0].shape[0]
 
@@ -281,7 +279,7 @@ def fit_network(projected: DataFrame, layers: Sequence[int], seed: int = SEED, b
 
 def fit_classifier(train: DataFrame, k: int = DEFAULT_K, hidden: int | None = None, seed: int = SEED,
                    block_size: int = BLOCK_SIZE, max_iter: int = MAX_ITER, tol: float = TOL,
-                   features: str = "features", label: str = "label"):
+                   features: str = "features", label: str = "label", partitions: int = TRAIN_PARTITIONS):
     """Fit indexer, projection, network and decoder in order on ``train`` (label text and features).
 
     The indexer comes first because the output layer needs the number of labels. The training rows are
@@ -297,12 +295,10 @@ def fit_classifier(train: DataFrame, k: int = DEFAULT_K, hidden: int | None = No
         projection = Projection(k=k, pc=[float(x) for x in pc.reshape(-1)])
         layers = [k, hidden or 2 * k, len(labels)]
         # L-BFGS passes over the projected rows once per iteration: keep them (k doubles and a label per
-        # image) instead of re-running the projection each time, in at most one partition per core, since
-        # each iteration is a job whose task overhead grows with the partition count.
+        # image) instead of re-running the projection each time, dealt out and ordered by content.
         projected = projection.transform(lookup.transform(train)).select("principal_features", "label_index")
-        cores = train.sparkSession.sparkContext.defaultParallelism
-        if projected.rdd.getNumPartitions() > cores:
-            projected = projected.coalesce(cores)
+        key = F.xxhash64(_as_array(projected, "principal_features"), "label_index")
+        projected = projected.repartition(partitions, key).sortWithinPartitions(key)
         projected = projected.persist()
         try:
             weights, iterations = fit_network(projected, layers, seed, block_size, max_iter, tol)
@@ -329,20 +325,22 @@ def load(path: str) -> PipelineModel:
 MODEL_COLUMNS = ["model_id", "height", "width", "k", "labels", "layers", "pc", "weights"]
 
 
-def stored_models(models: DataFrame, max_models: int = 1000) -> list[dict]:
-    """The models table's rows as parameter dicts, after checking that they fit in one task's memory.
+def stored_models(models: DataFrame) -> list[dict]:
+    """The models table's rows as parameter dicts in order of their id."""
+    return sorted((r.asDict() for r in models.select(*MODEL_COLUMNS).collect()), key=lambda m: m["model_id"])
 
-    A model's size is fixed by its shape, not by the data, but the count of models is checked too so a
-    runaway table is refused instead of shipped to every task.
-    """
-    rows = models.select(*MODEL_COLUMNS).limit(max_models + 1).collect()
-    if len(rows) > max_models:
-        raise ValueError(f"more than {max_models} models; score them in groups")
-    out = [r.asDict() for r in rows]
-    total = sum(len(m["pc"]) + len(m["weights"]) for m in out)
-    if total > MAX_PARAMETERS:
-        raise ValueError(f"models hold {total} parameters, above the {MAX_PARAMETERS} a task may carry")
-    return sorted(out, key=lambda m: m["model_id"])
+
+def _model_groups(models: Sequence[dict]) -> list[list[dict]]:
+    """The models in groups of at most ``GROUP_PARAMETERS`` parameters; a larger model is a group of its own."""
+    groups, room = [[]], GROUP_PARAMETERS
+    for model in models:
+        size = len(model["pc"]) + len(model["weights"])
+        if groups[-1] and size > room:
+            groups.append([])
+            room = GROUP_PARAMETERS
+        groups[-1].append(model)
+        room -= size
+    return groups
 
 
 def model_pipeline(model: dict, features: str = "features") -> PipelineModel:
@@ -351,7 +349,9 @@ def model_pipeline(model: dict, features: str = "features") -> PipelineModel:
 
 
 def score_models(images: DataFrame, models: Sequence[dict], keep: Sequence[str] = ("shard", "image_id")) -> DataFrame:
-    """Score every image with every model of its height and width, in one pass over the images.
+    """Score every image with every model of its height and width.
+
+    One pass over the images scores as many models as fit in a task's memory; more models take further passes.
 
     ``images`` holds ``height``, ``width`` and ``pixels`` (unsigned bytes) plus the ``keep`` columns.
     Each Arrow batch is split by image size and multiplied by the matching models' matrices, so the
@@ -359,6 +359,10 @@ def score_models(images: DataFrame, models: Sequence[dict], keep: Sequence[str]
     are not scored. Output: ``model_id``, the ``keep`` columns, ``label_index_prediction``,
     ``label_prediction`` and ``confidence`` (the softmax probability of the chosen class).
     """
+    return reduce(DataFrame.unionByName, [_score_group(images, group, keep) for group in _model_groups(models)])
+
+
+def _score_group(images: DataFrame, models: Sequence[dict], keep: Sequence[str]) -> DataFrame:
     prepared = []
     for m in models:
         stages = model_pipeline(m).stages

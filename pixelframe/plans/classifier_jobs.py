@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.ml.stat import Summarizer
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -220,7 +221,7 @@ def model_load(spark: SparkSession, folder: str, model_id: str = DEFAULT_MODEL)
     """Save the stored model, load it in a separate session and score its images with the loaded pipeline."""
     path = save_stored(spark, folder, model_id)
     other = spark.newSession()
-    loaded = clf.load(path)
+    loaded = PipelineModel.read().session(other).load(path)
     model = stored_model(other, folder, model_id)
     rows = sized_images(other, folder, model["height"], model["width"])
     return score_with(loaded, rows)
@@ -289,12 +290,12 @@ def holdout_evaluation(spark: SparkSession, folder: str, k: int = clf.DEFAULT_K)
 
 def batch_score_images(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Score every image with each stored model of its size; write the predictions partitioned by model."""
-    rows = ops.distinct_images(images(spark, folder).where(F.col("pixels").isNotNull())
-                               .select(*ops.KEY, "height", "width", "pixels"))
-    scored = clf.score_models(rows, all_models(spark, folder))
+    rows = images(spark, folder).where(F.col("pixels").isNotNull()).select(*ops.KEY, "height", "width", "pixels")
+    # Replays are exact copies, so they are dropped from the small predictions and no pixels are shuffled.
+    scored = clf.score_models(rows, all_models(spark, folder)).dropDuplicates(["model_id", *ops.KEY])
     out = out or fresh_dir(spark, "batch_score_images")
     scored.write.mode("overwrite").partitionBy("model_id").parquet(out)
-    written = spark.read.parquet(out)
+    written = spark.read.schema(scored.schema).parquet(out)  # else ids such as 007 become numbers
     return written.select("model_id", *ops.KEY, "label_index_prediction", "label_prediction", "confidence")
 
 

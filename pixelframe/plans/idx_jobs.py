@@ -78,7 +78,7 @@ class InvalidPairError(ValueError):
 
 
 def read_split(spark: SparkSession, files: DataFrame, root: str = "/landing/idx/",
-               split: str = "train") -> DataFrame:
+               split: str = "train", max_records: int | None = None) -> DataFrame:
     """Records of every pair of ``split`` under the path prefix ``root``, after checking all of them.
 
     Raises :class:`InvalidPairError` naming one failing shard and its status if any pair of the split
@@ -89,10 +89,19 @@ def read_split(spark: SparkSession, files: DataFrame, root: str = "/landing/idx/
     bad = chosen.where(F.col("status") != "ok").select("shard", "status").limit(1).collect()
     if bad:
         raise InvalidPairError(f"{split} pair {bad[0]['shard']} is invalid: {bad[0]['status']}")
-    records = view.records(statuses=chosen)
+    records = view.records(statuses=chosen, max_records=max_records)
     return records.select("shard", F.lit(split).alias("split"), *RECORD_COLUMNS[1:])
 
 
+def load_idx_split(spark: SparkSession, *paths: str, split: str = "train", max_records: int | None = None) -> DataFrame:
+    """Labelled images from IDX files: those of ``split`` in a folder, or two files given by name.
+
+    With ``max_records`` only the first records of each pair are read. A bad pair fails as in :func:`read_split`.
+    """
+    files = spark.read.format("binaryFile").load(list(paths)).select("path", "content")
+    return read_split(spark, files, "", split, max_records)
+
+
 def dataset_split_scan(spark: SparkSession, folder: str, root: str = "/landing/idx/",
                        split: str = "train") -> DataFrame:
     """The ``train`` (or ``t10k``) split under ``root``, validated and decoded; fails on a bad pair."""

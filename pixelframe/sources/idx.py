@@ -301,7 +301,7 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 else:
                     label_col = pa.nulls(m, pa.int32())
                 if pixels is not None:
-                    offsets = pa.array(np.arange(0, m * hw + 1, hw, dtype=np.int32))
+                    offsets = pa.array(np.arange(m + 1, dtype=np.int32) * hw)
                     pixel_col = pa.ListArray.from_arrays(offsets, pa.array(pixels[lo * hw:hi * hw]))
                     size = pa.array(np.full(m, h, dtype=np.int32)), pa.array(np.full(m, w, dtype=np.int32))
                 else:
@@ -321,7 +321,7 @@ def _chunks(pairs: DataFrame, labels: bool, images: bool) -> DataFrame:
     a JVM ``transform`` over ``sequence``; the exploded output no longer carries the whole file.
     """
     hw = F.col("height") * F.col("width")
-    per_chunk = F.greatest(F.lit(1).cast("bigint"), F.floor(F.lit(CHUNK_BYTES) / hw).cast("bigint"))
+    per_chunk = F.greatest(F.lit(1).cast("bigint"), F.floor(F.lit(CHUNK_BYTES) / F.greatest(hw, F.lit(1))).cast("bigint"))
     n_chunks = F.ceil(F.col("count") / F.col("per_chunk")).cast("bigint")
     with_plan = (
         pairs.where(F.col("count") > 0)
@@ -376,9 +376,10 @@ def decode(pairs: DataFrame, labels: bool = True, images: bool = True) -> DataFr
     """Records of the given valid pairs: ``shard, image_id, label, height, width, pixels``.
 
     Labels are read as unsigned bytes (so byte 0xc8 is 200); pixels are ``array<int>`` 0..255 in file
-    order. A side not requested comes back null.
+    order. A side not requested comes back null. The chunks of a pair are dealt out over tasks as bytes, so
+    one large pair is decoded by several of them.
     """
-    return _chunks(pairs, labels, images).mapInArrow(_decode_batches, RECORD_SCHEMA)
+    return _chunks(pairs, labels, images).repartition("shard", "first_id").mapInArrow(_decode_batches, RECORD_SCHEMA)
 
 
 class IdxListing:
@@ -389,7 +390,6 @@ class IdxListing:
 
     def __init__(self, files: DataFrame):
         self.files = files.select("path", "content")
-        self.expanded = expand(self.files)
         self.headers = headers(self.files)
         self.pairs = pair_headers(self.headers)
         self.audit = audit(self.pairs)
@@ -398,5 +398,7 @@ class IdxListing:
                 max_records: int | None = None) -> DataFrame:
         """Decoded records of every ok pair (or of the ok pairs in ``statuses``), in file order per pair."""
         chosen = self.audit if statuses is None else statuses
-        pairs = valid_pairs(self.expanded, chosen, labels, images, max_records)
+        side = F.regexp_extract("path", _NAME, 2)
+        wanted = self.files.where(((side == "labels-idx1") & F.lit(labels)) | ((side != "labels-idx1") & F.lit(images)))
+        pairs = valid_pairs(expand(wanted), chosen, labels, images, max_records)
         return decode(pairs, labels, images)

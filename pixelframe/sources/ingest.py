@@ -3,9 +3,9 @@
 Layout below the table folder ``out``:
 
 * ``runs/<run>/split=<split>/`` – the records decoded by one run, written by one Spark job;
-* ``decided/`` – one row per decided shard: ``shard``, ``split``, ``status``, ``run``. It is appended
-  only after the run's records are committed, so it is the commit record: the table is the union of the
-  run folders it names, and a run that stopped before this step is ignored and its shards redone.
+* ``decided/run=<run>/`` – one row per shard the run decided: ``shard``, ``split``, ``status``;
+* ``commits/`` – one single-row file per finished run, written last. The table is the union of the run folders
+  named here. A run that stopped earlier, even amid its shard list, is ignored and its shards are redone.
 
 A rerun over the same or a longer listing audits every pair but decodes only shards not yet decided, so
 each shard lands exactly once and never in part. Pairs with another status than ``ok`` are decided as
@@ -32,7 +32,9 @@ DECIDED_SCHEMA = "shard string, split string, status string, run string"
 def decided(spark: SparkSession, out: str) -> DataFrame:
     """Shards already decided under ``out`` (empty before the first run)."""
     try:
-        return spark.read.parquet(f"{out}/decided")
+        commits = spark.read.schema("run string").parquet(f"{out}/commits")
+        lists = spark.read.schema(DECIDED_SCHEMA).parquet(f"{out}/decided")
+        return lists.join(commits, "run", "left_semi").select("shard", "split", "status", "run")
     except AnalysisException:
         return spark.createDataFrame([], DECIDED_SCHEMA)
 
@@ -55,10 +57,11 @@ def ingest(spark: SparkSession, files: DataFrame, out: str, pairs: DataFrame | N
     split = F.substring_index(F.substring_index("shard", "/", -1), "-", 1)
     (records.withColumn("split", split).select(*TABLE_COLUMNS).write.mode("overwrite").partitionBy("split")
      .parquet(f"{out}/runs/run={run}"))
-    (chosen.where(F.col("status") != "missing_file").select("shard", "split", "status", F.lit(run).alias("run"))
-     .write.mode("append").parquet(f"{out}/decided"))
+    (chosen.where(F.col("status") != "missing_file").select("shard", "split", "status")
+     .write.parquet(f"{out}/decided/run={run}"))
     (chosen.where(F.col("status") == "missing_file").select("shard", "split", "status")
      .write.mode("overwrite").parquet(f"{out}/pending"))
+    spark.createDataFrame([(run,)], "run string").coalesce(1).write.mode("append").parquet(f"{out}/commits")
     return run
 
 

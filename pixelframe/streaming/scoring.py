@@ -20,6 +20,9 @@ IMAGE_SCHEMA = ("shard string, image_id bigint, split string, label int, height
                 "pixels array<int>, captured_at timestamp, ingested_at timestamp")
 PREDICTION_COLUMNS = ["model_id", "shard", "image_id", "label_index_prediction", "label_prediction", "confidence"]
 
+PREDICTION_SCHEMA = ("model_id string, shard string, image_id bigint, label_index_prediction double, "
+                     "label_prediction string, confidence double")
+
 
 def image_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
     """The labelled image table at ``source`` (a Parquet file or folder of files) read as a stream."""
@@ -53,4 +56,4 @@ def start_scoring(spark: SparkSession, source: str, model: dict, out: str, check
 
 def read_predictions(spark: SparkSession, out: str) -> DataFrame:
     """The predictions appended so far (only committed batches are read, through the sink's log)."""
-    return spark.read.parquet(out).select(*PREDICTION_COLUMNS)
+    return spark.read.schema(PREDICTION_SCHEMA).parquet(out).select(*PREDICTION_COLUMNS)
