@@ -39,20 +39,28 @@ def word_traits(word: str) -> list[str]:
     return [word + "$", *(word[:n] for n in BEGINNINGS if n < len(word))] if word else []
 
 
-def learn_evidence(documents: list[tuple[set[str], bool]]) -> dict[str, float]:
+def outline(text: str | None) -> dict:
+    """A text's distinct words, and its least hash of three words in a row, which near copies mostly share."""
+    import xxhash
+
+    words = (text or "").lower().split()
+    rows = (" ".join(words[i:i + 3]) for i in range(max(len(words) - 2, 1)))
+    return {"words": sorted(set(words)), "least": min(map(xxhash.xxh64_hexdigest, rows))}
+
+
+def learn_evidence(documents: list[tuple[set[str], str, bool]]) -> dict[str, float]:
     """Traits that mark toxic documents, with the log of how much likelier they are there.
 
-    ``documents`` are sets of words with their label. Near copies would make any of their words look telling, so of
-    toxic documents that share their least word hash only one counts. A trait must beat chance by a likelihood
+    ``documents`` are words, least hash and label. Near copies would make any of their words look telling, so of
+    documents with one label and least hash only one counts. A trait must beat chance by a likelihood
     ratio that covers the number of traits tried, and be at least about seven times likelier in toxic documents.
     """
     toxic, clean, seen = Counter(), Counter(), set()
     sizes = [0, 0]
-    for words, is_toxic in documents:
-        key = min((word_hash(w) for w in words), default=0), is_toxic
-        if key in seen:
+    for words, least_hash, is_toxic in documents:
+        if (least_hash, is_toxic) in seen:
             continue
-        seen.add(key)
+        seen.add((least_hash, is_toxic))
         sizes[is_toxic] += 1
         (toxic if is_toxic else clean).update({t for w in words for t in word_traits(w)})
     if not all(sizes):
@@ -70,13 +78,6 @@ def learn_evidence(documents: list[tuple[set[str], bool]]) -> dict[str, float]:
     return evidence
 
 
-def word_hash(word: str) -> int:
-    """A stable hash of a word."""
-    import xxhash
-
-    return xxhash.xxh64_intdigest(word)
-
-
 class EvidenceFinder:
     """Finds the words with evidence in a text, remembering up to ``limit`` words."""
 
@@ -232,10 +233,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 4_000, wind
     docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").write.parquet(path)
     sample = spark.read.parquet(path).repartition(12, "doc_id")
 
-    words = per_value(lambda: lambda text: sorted(set((text or "").lower().split())), "array<string>",
-                      pa.list_(pa.string()))
-    rows = sample.select("doc_id", words(F.col("text")).alias("words"), "toxic").toPandas().sort_values("doc_id")
-    evidence = learn_evidence([(set(w), bool(t)) for w, t in zip(rows["words"], rows["toxic"])])
+    outlines = per_value(lambda: outline, "words array<string>, least string",
+                         pa.struct([("words", pa.list_(pa.string())), ("least", pa.string())]))
+    rows = sample.select("doc_id", outlines(F.col("text")).alias("o"), "toxic").select("doc_id", "o.*", "toxic")
+    rows = rows.toPandas().sort_values("doc_id", kind="stable")
+    evidence = learn_evidence([(set(w), h, bool(t)) for w, h, t in zip(rows["words"], rows["least"], rows["toxic"])])
 
     finding = pa.struct([("length", pa.int64()), ("at", pa.list_(pa.int64())), ("evidence", pa.list_(pa.float64()))])
     places = per_value(lambda: lambda text, find=EvidenceFinder(evidence).find: dict(
