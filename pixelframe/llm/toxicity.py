@@ -13,7 +13,6 @@ matrix, so the exact marginals of a whole text cost little more than finding its
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
@@ -29,6 +28,7 @@ from pixelframe.session import fresh_dir, read_table
 
 BEGINNINGS = range(3, 8)  # lengths of word beginnings that can be evidence
 LEAST_ODDS = 2.0  # log of how much likelier in toxic documents a trait must be, about 7 times
+LEAST_RATIO = 18.0  # log of the likelihood ratio, enough for tens of millions of traits
 _EDGES = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum())
 _WORD = re.compile(r"\S+")
 
@@ -40,42 +40,40 @@ def word_traits(word: str) -> list[str]:
 
 
 def outline(text: str | None) -> dict:
-    """A text's distinct words, and its least hash of three words in a row, which near copies mostly share."""
+    """The distinct traits of a text's words, and its least hash of three words in a row, which near copies mostly
+    share."""
     import xxhash
 
     words = (text or "").lower().split()
     rows = (" ".join(words[i:i + 3]) for i in range(max(len(words) - 2, 1)))
-    return {"words": sorted(set(words)), "least": min(map(xxhash.xxh64_hexdigest, rows))}
+    return {"traits": list({t for w in set(words) for t in word_traits(w)}), "least": min(map(xxhash.xxh64_hexdigest, rows))}
 
 
-def learn_evidence(documents: list[tuple[set[str], str, bool]]) -> dict[str, float]:
-    """Traits that mark toxic documents, with the log of how much likelier they are there.
+def learn_evidence(docs: DataFrame) -> dict[str, float]:
+    """Traits that mark toxic documents of ``docs(text, toxic)``, with the log of how much likelier they are there.
 
-    ``documents`` are words, least hash and label. Near copies would make any of their words look telling, so of
-    documents with one label and least hash only one counts. A trait must beat chance by a likelihood
-    ratio that covers the number of traits tried, and be at least about seven times likelier in toxic documents.
+    Near copies would make any of their words look telling, so of documents with one label and least hash only one
+    counts. A trait must be at least about seven times likelier in toxic documents, and beat chance by a likelihood
+    ratio that no trait reaches by luck. Only such traits come to the driver.
     """
-    toxic, clean, seen = Counter(), Counter(), set()
-    sizes = [0, 0]
-    for words, least_hash, is_toxic in documents:
-        if (least_hash, is_toxic) in seen:
-            continue
-        seen.add((least_hash, is_toxic))
-        sizes[is_toxic] += 1
-        (toxic if is_toxic else clean).update({t for w in words for t in word_traits(w)})
-    if not all(sizes):
+    outlines = per_value(lambda: outline, "traits array<string>, least string",
+                         pa.struct([("traits", pa.list_(pa.string())), ("least", pa.string())]))
+    rows = docs.select("toxic", outlines(F.col("text")).alias("o")).select("toxic", "o.*")
+    rows = rows.groupBy("toxic", "least").agg(F.first("traits").alias("traits")).persist()
+    sizes = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
+    toxic, clean = sizes.get(True, 0), sizes.get(False, 0)
+    if not toxic or not clean:
         return {}
-    base = sizes[1] / sum(sizes)
-    least = np.log(len(toxic) + len(clean)) + 5
-    evidence = {}
-    for trait, a in toxic.items():
-        b = clean[trait]
-        share = a / (a + b)
-        ratio = a * np.log(share / base) + (b * np.log((1 - share) / (1 - base)) if b else 0)
-        odds = float(np.log((a + 0.5) / (sizes[1] + 1) * (sizes[0] + 1) / (b + 0.5)))
-        if odds >= LEAST_ODDS and ratio >= least:
-            evidence[trait] = odds
-    return evidence
+    base = toxic / (toxic + clean)
+    a, b = F.col("in_toxic"), F.col("in_clean")
+    share = a / (a + b)
+    ratio = a * F.log(share / base) + F.when(b > 0, b * F.log((1 - share) / (1 - base))).otherwise(0)
+    odds = F.log((a + 0.5) * (clean + 1) / ((toxic + 1) * (b + 0.5)))
+    found = (rows.select("toxic", F.explode("traits").alias("trait")).groupBy("trait")
+             .agg(F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean"))
+             .where((a > 0) & (odds >= LEAST_ODDS) & (ratio >= LEAST_RATIO)).select("trait", odds.alias("odds")).collect())
+    rows.unpersist()
+    return {r.trait: r.odds for r in sorted(found)}
 
 
 class EvidenceFinder:
@@ -114,7 +112,7 @@ class TokenField:
         return np.array([[0.0, self.change[0]], [self.change[1], self.change[2]]])
 
     @classmethod
-    def fit(cls, evidence: np.ndarray, labels: np.ndarray, used: np.ndarray, steps: int = 150) -> TokenField:
+    def fit(cls, evidence: np.ndarray, labels: np.ndarray, used: np.ndarray, steps: int = 100) -> TokenField:
         """Maximise the likelihood of ``labels`` over sequences in rows; ``used`` marks tokens that exist."""
         values = np.array([-3.0, 0.0, 0.5, 0.0, 0.0, 0.0])
         first, second = np.zeros(6), np.zeros(6)
@@ -216,11 +214,11 @@ def summary(length: int, marginals: list[float]) -> np.ndarray:
     return np.array([1.0, np.log(0.01 + expected), np.log(0.01 + 100 * expected / max(length, 1))])
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 4_000, window: int = 256) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 2_000, window: int = 256) -> ToxicityModel:
     """Fit the field to ``docs(doc_id, text)`` with ``labels(doc_id, toxic)``.
 
-    At most about ``max_rows`` documents of either label are used, chosen by a hash of their id. Their distinct words
-    come to the driver, then the places of words with evidence. The field learns from windows of ``window`` tokens
+    At most about ``max_rows`` documents of either label are used, chosen by a hash of their id. Only the
+    evidence and the places of words that have it come to the driver. The field learns from windows of ``window`` tokens
     that cover these texts. Null labels are left out; without any toxic document no text scores as toxic.
     """
     spark = docs.sparkSession
@@ -233,11 +231,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 4_000, wind
     docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").write.parquet(path)
     sample = spark.read.parquet(path).repartition(12, "doc_id")
 
-    outlines = per_value(lambda: outline, "words array<string>, least string",
-                         pa.struct([("words", pa.list_(pa.string())), ("least", pa.string())]))
-    rows = sample.select("doc_id", outlines(F.col("text")).alias("o"), "toxic").select("doc_id", "o.*", "toxic")
-    rows = rows.toPandas().sort_values("doc_id", kind="stable")
-    evidence = learn_evidence([(set(w), h, bool(t)) for w, h, t in zip(rows["words"], rows["least"], rows["toxic"])])
+    evidence = learn_evidence(sample)
 
     finding = pa.struct([("length", pa.int64()), ("at", pa.list_(pa.int64())), ("evidence", pa.list_(pa.float64()))])
     places = per_value(lambda: lambda text, find=EvidenceFinder(evidence).find: dict(
@@ -256,7 +250,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 4_000, wind
     if not toxic.any() or not evidence:
         return ToxicityModel({}, TokenField(np.array([-3.0, 0, 0]), np.zeros(3)), np.array([-5.0, 0, 0]))
     strengths, labelled, exists = map(np.concatenate, (strengths, labelled, exists))
-    kept = np.random.default_rng(0).permutation(np.flatnonzero(exists.any(1)))[:2_000]
+    kept = np.random.default_rng(0).permutation(np.flatnonzero(exists.any(1)))[:1_000]
     field = TokenField.fit(strengths[kept], labelled[kept], exists[kept])
     x = np.array([summary(n, field.marginals(n, list(at), list(e)))
                   for n, at, e in zip(found["length"], found["at"], found["evidence"])])
