@@ -3,8 +3,8 @@
 Patterns find e-mail addresses, IP addresses, card numbers and phone numbers. People also repeat such data in
 another form: a phone number without its country code, a card number with other separators, an address's name
 alone. So every other token that resembles personal data becomes a node of a graph. Neighbouring tokens share a
-potential, as in a linear chain, and so do distant tokens that are equal or similar. Loopy message passing
-spreads the certainty of the patterns' findings along these links until labels agree over the whole document.
+potential, as in a linear chain, and so do a token and the pattern's finding that it equals or resembles, however far
+apart. Loopy message passing spreads the certainty of the patterns' findings along these links.
 """
 
 from __future__ import annotations
@@ -88,8 +88,9 @@ def _keys(kind: int | None, value: str) -> list[tuple[str, str]]:
 def mention_spans(text: str, found: list[list[tuple[int, int]]]) -> list[list[tuple[int, int]]]:
     """For each kind, further spans that the field labels as mentions of it.
 
-    Nodes are the patterns' findings, whose labels are fixed, and candidate tokens outside them. Similar tokens are
-    linked in a chain by position, so that a token repeated very often costs no more than its number.
+    Nodes are the patterns' findings, whose labels are fixed, and candidate tokens outside them. Each candidate is
+    linked to one finding that it resembles, so every mention counts on its own however many there are, and a token
+    repeated very often costs no more than its number.
     """
     taken = sorted((start, end, kind) for kind, spans in enumerate(found) for start, end in spans)
     if not taken:
@@ -110,20 +111,26 @@ def mention_spans(text: str, found: list[list[tuple[int, int]]]) -> list[list[tu
 
     labels = len(KINDS) + 1  # the last label is other text
     local = np.zeros((len(nodes), labels))
-    last: dict[tuple[str, str], int] = {}
     edges: dict[tuple[int, int], float] = {}
-    for i, (start, end, kind) in enumerate(nodes):
+    keys = [_keys(kind, text[start:end]) for start, end, kind in nodes]
+    # By key the last finding before a candidate, or else the first one after it.
+    findings: dict[tuple[str, str], int] = {}
+    for i, (_, _, kind) in enumerate(nodes):
+        if kind is not None:
+            for key in keys[i]:
+                findings.setdefault(key, i)
+    for i, (start, _, kind) in enumerate(nodes):
+        if i and start - nodes[i - 1][1] <= 1:
+            edges[i - 1, i] = edges.get((i - 1, i), 0.0) + NEIGHBOUR
         if kind is None:
             local[i, :-1] = NODE
+            link = next(findings[key] for key in keys[i] if key in findings)
+            ends = min(i, link), max(i, link)
+            edges[ends] = edges.get(ends, 0.0) + SKIP
         else:
-            local[i] = -50
+            local[i] = -np.inf
             local[i, kind] = 0
-        if i and start - nodes[i - 1][1] <= 1:
-            edges[i - 1, i] = NEIGHBOUR
-        for key in _keys(kind, text[start:end]):
-            if key in last:
-                edges[last[key], i] = SKIP
-            last[key] = i
+            findings.update(dict.fromkeys(keys[i], i))
     beliefs = _pass_messages(local, edges)
     added: list[list[tuple[int, int]]] = [[], [], [], []]
     for (start, end, kind), label in zip(nodes, beliefs.argmax(1)):
@@ -141,8 +148,7 @@ def _pass_messages(local: np.ndarray, edges: dict[tuple[int, int], float]) -> np
     reverse = np.roll(np.arange(len(source)), len(ends))
     reward = np.tile(list(edges.values()), 2)[:, None]
     messages = np.zeros((len(source), local.shape[1]))
-    # A chain passes certainty one link a round, so long chains need as many rounds as they have links.
-    for _ in range(max(ROUNDS, min(len(local), 1000))):
+    for _ in range(ROUNDS):
         beliefs = local.copy()
         np.add.at(beliefs, target, messages)
         ahead = beliefs[source] - messages[reverse]

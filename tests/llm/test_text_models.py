@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from pixelframe.llm import private_data, quality, toxicity
@@ -79,3 +80,17 @@ def test_private_data_and_its_mentions(spark):
     assert rows[0].masked == "Call <phone>, later <phone>; write <email> (<email>) from 10.0.0.300 or <ip>."
     assert (rows[1].found, rows[1].masked, rows[2].found, rows[2].masked) == ([], None, [], "")
     assert [s.kind for s in rows[3].found] == ["card"]
+
+
+@pytest.mark.parametrize("before, after", [(0, 3), (3, 0), (0, 10), (10, 0), (0, 2_000), (2_000, 0), (1_000, 1_000)])
+@pytest.mark.parametrize("match, mention, kind", [
+    # All contact data here is made up for the test.
+    ("+1 (229) 555-4838", "229-555-4838", "phone"), ("mo.na@mail.example.com", "mo.na", "email"),
+    ("4111 1111 1111 1111", "4111.1111.1111.1111", "card")])
+def test_every_mention_is_found_however_many_there_are(before, after, match, mention, kind):
+    said = f"then {mention} again; "
+    text = said * before + f"first {match}; " + said * after
+    spans = private_data.find_private_data(text)
+    assert [text[s["start"]:s["end"]] for s in spans if s["kind"] == kind] == [match]
+    assert [text[s["start"]:s["end"]] for s in spans if s["kind"] == f"{kind}_mention"] == [mention] * (before + after)
+    assert mention not in private_data.mask_text(text)
