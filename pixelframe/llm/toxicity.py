@@ -29,6 +29,7 @@ from pixelframe.session import fresh_dir, read_table
 BEGINNINGS = range(3, 8)  # lengths of word beginnings that can be evidence
 LEAST_ODDS = 2.0  # log of how much likelier in toxic documents a trait must be, about 7 times
 LEAST_RATIO = 18.0  # log of the likelihood ratio, enough for tens of millions of traits
+PART = 2_000  # windows that the fit takes through the field at once, to bound its memory
 _EDGES = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum())
 _WORD = re.compile(r"\S+")
 
@@ -112,39 +113,44 @@ class TokenField:
         return np.array([[0.0, self.change[0]], [self.change[1], self.change[2]]])
 
     @classmethod
-    def fit(cls, evidence: np.ndarray, labels: np.ndarray, used: np.ndarray, steps: int = 100) -> TokenField:
-        """Maximise the likelihood of ``labels`` over sequences in rows; ``used`` marks tokens that exist."""
+    def fit(cls, evidence: np.ndarray, labels: np.ndarray, used: np.ndarray, times: np.ndarray,
+            steps: int = 100) -> TokenField:
+        """Maximise the likelihood of ``labels`` over sequences in rows; ``used`` marks tokens that exist, and
+        ``times`` says how often each row counts."""
         values = np.array([-3.0, 0.0, 0.5, 0.0, 0.0, 0.0])
         first, second = np.zeros(6), np.zeros(6)
-        traits = np.stack([used, evidence > 0, evidence], -1).astype(float)
-        wanted = np.concatenate([(traits * labels[..., None]).sum((0, 1)), _pair_counts(labels, used)])
+        toxic = labels * times[:, None]
+        wanted = np.array([toxic.sum(), (toxic * (evidence > 0)).sum(), (toxic * evidence).sum(),
+                           *_pair_counts(labels, used, times)])
+        parts = [slice(at, at + PART) for at in range(0, len(evidence), PART)]
         for step in range(1, steps + 1):
             field = cls(values[:3], values[3:])
-            marginals, pairs = field._expected(traits @ values[:3], used)
-            expected = np.concatenate([(traits * marginals[..., None]).sum((0, 1)), pairs])
+            expected = sum(field._expected(evidence[part], used[part], times[part]) for part in parts)
             gradient = (expected - wanted) / max(wanted[1], 1) + 0.01 * values
             first, second = 0.9 * first + 0.1 * gradient, 0.99 * second + 0.01 * gradient**2
             values = values - 0.1 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
         return cls(values[:3], values[3:])
 
-    def _expected(self, potentials: np.ndarray, used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Forward-backward over all rows at once: each token's toxic marginal, and the expected changes."""
-        rows, length = potentials.shape
-        change = np.exp(self.matrix())
-        local = np.stack([np.ones_like(potentials), np.exp(potentials)], -1)
-        forward, backward = np.empty((length, rows, 2)), np.ones((length, rows, 2))
-        forward[0] = local[:, 0] / local[:, 0].sum(1, keepdims=True)
-        for t in range(1, length):
-            ahead = np.where(used[:, t, None], forward[t - 1] @ change * local[:, t], forward[t - 1])
-            forward[t] = ahead / ahead.sum(1, keepdims=True)
-        for t in range(length - 2, -1, -1):
-            back = np.where(used[:, t + 1, None], (backward[t + 1] * local[:, t + 1]) @ change.T, backward[t + 1])
-            backward[t] = back / back.sum(1, keepdims=True)
-        both = forward * backward
-        marginals = (both[..., 1] / both.sum(-1)).T * used
-        pairs = np.einsum("tri,ij,trj->trij", forward[:-1], change, backward[1:] * local.transpose(1, 0, 2)[1:])
-        pairs = (pairs / pairs.sum((2, 3), keepdims=True) * used.T[1:, :, None, None]).sum((0, 1))
-        return marginals, np.array([pairs[0, 1], pairs[1, 0], pairs[1, 1]])
+    def _expected(self, evidence: np.ndarray, used: np.ndarray, times: np.ndarray) -> np.ndarray:
+        """Forward-backward over all rows at once: what the field expects of the toxic tokens, those with evidence,
+        their evidence, and each change of state. Messages are odds of the toxic state."""
+        enter, leave, stay = np.exp(self.change)
+        evidence, used = np.ascontiguousarray(evidence.T), np.ascontiguousarray(used.T)
+        known = evidence > 0
+        local = np.exp(self.state[0] + self.state[1] * known + self.state[2] * evidence)
+        forward, backward = local.copy(), np.ones_like(local)
+        for t in range(1, len(local)):
+            forward[t] *= (enter + stay * forward[t - 1]) / (1 + leave * forward[t - 1])
+        for t in range(len(local) - 2, -1, -1):
+            after = local[t + 1] * backward[t + 1]
+            backward[t] = np.where(used[t + 1], (leave + stay * after) / (1 + enter * after), 1.0)
+        odds = forward * backward
+        marginals = odds / (1 + odds) * used * times
+        before, after = forward[:-1], local[1:] * backward[1:]
+        share = used[1:] * times / (1 + enter * after + leave * before + stay * before * after)
+        return np.array([marginals.sum(), (marginals * known).sum(), (marginals * evidence).sum(),
+                         enter * (after * share).sum(), leave * (before * share).sum(),
+                         stay * (before * after * share).sum()])
 
     def marginals(self, length: int, at: list[int], evidence: list[float]) -> list[float]:
         """How likely each token with evidence is toxic, given the whole sequence of ``length`` tokens."""
@@ -179,9 +185,9 @@ class TokenField:
         return found[::-1]
 
 
-def _pair_counts(labels: np.ndarray, used: np.ndarray) -> np.ndarray:
+def _pair_counts(labels: np.ndarray, used: np.ndarray, times: np.ndarray) -> list[float]:
     before, after, both = labels[:, :-1], labels[:, 1:], used[:, 1:]
-    return np.array([(~before & after & both).sum(), (before & ~after & both).sum(), (before & after & both).sum()])
+    return [float(pairs.sum(1) @ times) for pairs in (~before & after & both, before & ~after & both, before & after & both)]
 
 
 @dataclass
@@ -218,8 +224,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 2_000, wind
     """Fit the field to ``docs(doc_id, text)`` with ``labels(doc_id, toxic)``.
 
     At most about ``max_rows`` documents of either label are used, chosen by a hash of their id. Only the
-    evidence and the places of words that have it come to the driver. The field learns from windows of ``window`` tokens
-    that cover these texts. Null labels are left out; without any toxic document no text scores as toxic.
+    evidence and the places of words that have it come to the driver. The field learns from all windows of ``window``
+    tokens that cover these texts; windows without evidence differ in length only, so each length is computed once and
+    counted as often as it occurs. Null labels are left out; without any toxic document no text scores as toxic.
     """
     spark = docs.sparkSession
     labels = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", "toxic")
@@ -240,18 +247,25 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 2_000, wind
         "doc_id", "toxic", "found.*").toPandas().sort_values("doc_id", kind="stable")
     toxic = found["toxic"].to_numpy(bool)
 
-    strengths, labelled, exists = [], [], []
+    strengths, labelled, lengths, quiet = [], [], [], np.zeros(window + 1, "int64")
     for length, at, values, is_toxic in zip(found["length"], found["at"], found["evidence"], toxic):
-        line = np.zeros(-(-max(length, 1) // window) * window)
-        line[at] = values
-        strengths.append(line.reshape(-1, window))
-        labelled.append((strengths[-1] > 0) & is_toxic)
-        exists.append((np.arange(line.size) < length).reshape(-1, window))
+        sizes = np.minimum(length - np.arange(0, length, window), window)
+        at = np.asarray(at, "int64")
+        marked, rows = np.unique(at // window, return_inverse=True)
+        lines = np.zeros((len(marked), window))
+        lines[rows, at % window] = values
+        strengths.append(lines)
+        labelled.append((lines > 0) & is_toxic)
+        lengths.append(sizes[marked])
+        quiet += np.bincount(np.delete(sizes, marked), minlength=window + 1)
     if not toxic.any() or not evidence:
         return ToxicityModel({}, TokenField(np.array([-3.0, 0, 0]), np.zeros(3)), np.array([-5.0, 0, 0]))
-    strengths, labelled, exists = map(np.concatenate, (strengths, labelled, exists))
-    kept = np.random.default_rng(0).permutation(np.flatnonzero(exists.any(1)))[:1_000]
-    field = TokenField.fit(strengths[kept], labelled[kept], exists[kept])
+    plain = np.flatnonzero(quiet)
+    strengths = np.concatenate([*strengths, np.zeros((len(plain), window))])
+    labelled = np.concatenate([*labelled, np.zeros((len(plain), window), bool)])
+    times = np.concatenate([np.ones(len(strengths) - len(plain)), quiet[plain]])
+    exists = np.arange(window) < np.concatenate([*lengths, plain])[:, None]
+    field = TokenField.fit(strengths, labelled, exists, times)
     x = np.array([summary(n, field.marginals(n, list(at), list(e)))
                   for n, at, e in zip(found["length"], found["at"], found["evidence"])])
     weights, sizes = np.zeros(3), np.where(toxic, 1 / max(counts[True] and toxic.sum(), 1) * counts[True],

@@ -53,6 +53,23 @@ def test_field_finds_toxic_words(spark):
     assert clean.detector()("grumblefoo")["score"] < 0.5
 
 
+def test_long_clean_texts_leave_the_field_its_toxic_windows(spark):
+    # "grumblefoo" is an invented insult.
+    draw = random.Random(5)
+    rows = []
+    for i in range(120):  # words of its own keep a text from counting as a copy of another
+        toxic = i % 6 == 0
+        words = draw.choices([f"{word}{i}" for word in WORDS], k=12 if toxic else 30_000)
+        rows.append((i, " ".join(words + ["grumblefoo"] * toxic), toxic))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic boolean")
+    model = toxicity.fit_toxicity(docs, docs.select("doc_id", "toxic"), window=16)
+    detect = model.detector()
+    for _, text, toxic in rows:
+        found = detect(text)
+        assert (found["score"] >= 0.5) == toxic
+        assert [text[s["start"]:s["end"]] for s in found["spans"]] == ["grumblefoo"] * toxic
+
+
 def test_marginals_equal_the_sum_over_all_labellings():
     field = toxicity.TokenField(np.array([-1.0, 0.5, 0.7]), np.array([0.3, -0.4, 0.9]))
     evidence = {1: 1.5, 4: 0.4, 5: 2.0}
