@@ -82,6 +82,19 @@ def similar_fingerprints(prints: DataFrame, max_bits: int = 4,
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _linked_fingerprints(docs: DataFrame, shingle: int, max_bits: int, id_col: str,
+                         text_col: str) -> tuple[DataFrame, DataFrame]:
+    """``(doc_id, print)`` of every row, and for each distinct ``print`` its ``first_id`` and its group's ``root``."""
+    spark = docs.sparkSession
+    path = fresh_dir(spark, "simhash")
+    docs.select(F.col(id_col).alias("doc_id"), simhash(F.col(text_col), shingle).alias("print")).write.parquet(path)
+    marked = spark.read.parquet(path)
+    prints = marked.groupBy("print").agg(F.min("doc_id").alias("first_id"))
+    roots = connected_components(similar_fingerprints(prints.select("print"), max_bits))
+    return marked, (prints.join(roots, prints.print == roots.node, "left")
+                    .select("print", "first_id", F.coalesce("root", "print").alias("root")))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4, id_col: str = "doc_id",
                           text_col: str = "text") -> DataFrame:
     """Each document's ``fingerprint`` (a long) and ``component_id``, the smallest id that links lead to.
@@ -90,14 +103,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4,
     empty texts have fingerprint zero and are linked like any other. Rows that repeat an id are all returned;
     null ids belong to groups but never name one. Other columns are ignored.
     """
-    spark = docs.sparkSession
-    path = fresh_dir(spark, "simhash")
-    docs.select(F.col(id_col).alias("doc_id"), simhash(F.col(text_col), shingle).alias("print")).write.parquet(path)
-    marked = spark.read.parquet(path)
-    prints = marked.groupBy("print").agg(F.min("doc_id").alias("first_id"))
-    roots = connected_components(similar_fingerprints(prints.select("print"), max_bits))
-    rooted = (prints.join(roots, prints.print == roots.node, "left")
-              .select("print", "first_id", F.coalesce("root", "print").alias("root")))
+    marked, rooted = _linked_fingerprints(docs, shingle, max_bits, id_col, text_col)
     firsts = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     groups = rooted.join(firsts, "root").select("print", "component_id")
     return marked.join(groups, "print").select("doc_id", F.col("print").alias("fingerprint"), "component_id")
@@ -107,11 +113,14 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, i
                          text_col: str = "text") -> DataFrame:
     """``docs`` with one document of each near-duplicate group, that of the smallest id, and all its columns.
 
-    An id names one document, so rows that repeat it count as copies. Rows without an id are all kept.
+    Only linked texts count as copies, so unlinked texts under one id all stay. Rows without an id are all kept.
     """
-    groups = near_duplicate_groups(docs.where(F.col(id_col).isNotNull()), shingle, max_bits, id_col, text_col)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias(id_col)).distinct()
-    named = docs.join(kept, id_col, "left_semi").dropDuplicates([id_col])
+    _, rooted = _linked_fingerprints(docs.where(F.col(id_col).isNotNull()), shingle, max_bits, id_col, text_col)
+    first = rooted.groupBy("root").agg(F.min(F.struct("first_id", "print")).alias("first"))
+    kept = first.select(F.col("first.first_id").alias(id_col), F.col("first.print").alias("_fingerprint"))
+    key = [id_col, "_fingerprint"]
+    marked = docs.where(F.col(id_col).isNotNull()).withColumn("_fingerprint", simhash(F.col(text_col), shingle))
+    named = marked.join(kept, key, "left_semi").dropDuplicates(key).drop("_fingerprint")
     return named.unionByName(docs.where(F.col(id_col).isNull()))
 
 

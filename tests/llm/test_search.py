@@ -47,6 +47,13 @@ def test_fingerprint_by_hand_and_groups(spark):
     assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_different_texts_under_one_id_all_stay(spark):
+    rows = [(1, "a quiet river under the bridge"), (1, "seven green letters on paper"), (1, "seven green letters on paper"),
+            (2, "a quiet river under the bridge"), (2, "bright windows in the morning"), (3, "bright windows in the morning")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect())) == [rows[0], rows[1], rows[4]]
+
+
 def vectors(spark, whole):
     draw = np.random.default_rng(2)
     rows = draw.normal(size=(600, 12)) * (8 if whole else 1)
