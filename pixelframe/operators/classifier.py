@@ -47,9 +47,11 @@ TOL = 1e-7
 # about 25,000.
 GROUP_PARAMETERS = 5_000_000
 
-# Partitions that network training runs over. Sums over partitions round differently, so a fixed number keeps the
-# trained weights the same on every cluster.
-TRAIN_PARTITIONS = 8
+# Network training runs over one partition for so many rows, and over no fewer than the least number. Sums over
+# partitions round differently, so a number that follows from the rows alone keeps the trained weights the same on every
+# cluster.
+TRAIN_ROWS = 10_000
+LEAST_TRAIN_PARTITIONS = 8
 
 PREDICTION_SCHEMA = StructType([
     StructField("label_index_prediction", DoubleType()),
@@ -279,11 +281,12 @@ def fit_network(projected: DataFrame, layers: Sequence[int], seed: int = SEED, b
 
 def fit_classifier(train: DataFrame, k: int = DEFAULT_K, hidden: int | None = None, seed: int = SEED,
                    block_size: int = BLOCK_SIZE, max_iter: int = MAX_ITER, tol: float = TOL,
-                   features: str = "features", label: str = "label", partitions: int = TRAIN_PARTITIONS):
+                   features: str = "features", label: str = "label", partitions: int | None = None):
     """Fit indexer, projection, network and decoder in order on ``train`` (label text and features).
 
     The indexer comes first because the output layer needs the number of labels. The training rows are
-    cached for the passes PCA and L-BFGS make over them. Returns ``(pipeline, info)`` where ``info``
+    cached for the passes PCA and L-BFGS make over them. Training runs over ``partitions``, by default a number that
+    grows with the rows. Returns ``(pipeline, info)`` where ``info``
     holds the layers, the iteration count and the explained variance.
     """
     train = train.select(F.col(label).cast("string").alias("label"), F.col(features).alias("features"))
@@ -298,6 +301,7 @@ def fit_classifier(train: DataFrame, k: int = DEFAULT_K, hidden: int | None = No
         # image) instead of re-running the projection each time, dealt out and ordered by content.
         projected = projection.transform(lookup.transform(train)).select("principal_features", "label_index")
         key = F.xxhash64(_as_array(projected, "principal_features"), "label_index")
+        partitions = partitions or max(LEAST_TRAIN_PARTITIONS, -(-train.count() // TRAIN_ROWS))
         projected = projected.repartition(partitions, key).sortWithinPartitions(key)
         projected = projected.persist()
         try:

@@ -151,6 +151,21 @@ def test_save_load_round_trip(spark, images, tmp_path):
     assert [type(s).__name__ for s in loaded.stages] == ["LabelLookup", "Projection", "Network", "LabelDecode"]
 
 
+@pytest.mark.parametrize("rows, partitions", [(100, 8), (95_000, 10)])
+def test_training_spreads_with_the_number_of_rows(spark, monkeypatch, rows, partitions):
+    seen = []
+
+    def fit_network(projected, layers, *args):
+        seen.append((projected.rdd.getNumPartitions(), projected.count()))
+        return [0.0] * ((layers[0] + 1) * layers[1] + (layers[1] + 1) * layers[2]), 1
+
+    monkeypatch.setattr(clf, "fit_network", fit_network)
+    train = spark.range(rows).select((F.col("id") % 3).cast("string").alias("label"), array_to_vector(
+        F.array((F.col("id") % 7).cast("double"), (F.col("id") % 11).cast("double"))).alias("features"))
+    clf.fit_classifier(train, k=1)
+    assert seen == [(partitions, rows)]
+
+
 def test_fit_classifier_learns_separable_digits(spark):
     # made-up 4x4 images: each class lights a different quadrant, with noise
     rows = []
