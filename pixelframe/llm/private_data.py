@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections.abc import Callable
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,9 @@ KINDS = ("email", "ip", "card", "phone")
 #: What the field adds for each kind: a mention of the same data in a form that no pattern accepts.
 MENTIONS = tuple(f"{kind}_mention" for kind in KINDS)
 
-_LOCAL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_SPACE = re.compile(r"\s")
+# An address's name is read backwards from its ``@``, and its domain forwards, so no character is read often.
+_NAME = re.compile(r"[A-Za-z0-9._%+-]+")
+_DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 # A match can't start inside a run of digits, and saying so keeps long runs from being scanned again and again.
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
@@ -51,17 +53,23 @@ def _digits(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
 
 
+def _is_byte(digits: str) -> bool:
+    """Whether a number is at most 255, whatever zeros it begins with."""
+    digits = digits.lstrip("0")
+    return len(digits) < 4 and int(digits or 0) < 256
+
+
 def _emails(text: str) -> list[tuple[int, int]]:
-    """The addresses, searched only in the unbroken runs of characters around each ``@``."""
-    found, at, end = [], text.find("@"), 0
+    """The addresses, each from the characters around its ``@``."""
+    found, free, at = [], 0, text.find("@")
     while at >= 0:
-        start = at
-        while start > end and not text[start - 1].isspace():
-            start -= 1
-        stop = _SPACE.search(text, at)
-        end = stop.start() if stop else len(text)
-        found += [m.span() for m in _LOCAL.finditer(text, start, end)]
-        at = text.find("@", end)
+        name = _NAME.match(text[free:at][::-1])
+        domain = _DOMAIN.match(text, at + 1)
+        free = at + 1
+        if name and domain:
+            free = domain.end()
+            found.append((at - name.end(), free))
+        at = text.find("@", free)
     return found
 
 
@@ -69,7 +77,7 @@ def pattern_spans(text: str) -> list[list[tuple[int, int]]]:
     """The leftmost non-overlapping matches of each kind that pass its check, as code-point offsets."""
     if not any(c in text for c in "0123456789@"):
         return [[], [], [], []]
-    ips = [m.span() for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    ips = [m.span() for m in _IP.finditer(text) if all(_is_byte(p) for p in m[0].split("."))]
     cards = [m.span() for m in _CARD.finditer(text) if 13 <= len(d := _digits(m[0])) <= 19 and luhn(d)]
     phones = [m.span() for m in _PHONE.finditer(text) if 9 <= len(_digits(m[0])) <= 15]
     return [_emails(text), ips, cards, phones]
@@ -96,13 +104,12 @@ def mention_spans(text: str, found: list[list[tuple[int, int]]]) -> list[list[tu
     if not taken:
         return [[], [], [], []]
     starts = [span[0] for span in taken]
+    reach = [0, *accumulate((span[1] for span in taken), max)]  # the furthest end of the first findings
     wanted = {key for start, end, kind in taken for key in _keys(kind, text[start:end])}
     nodes: list[tuple[int, int, int | None]] = list(taken)
     for match in _CANDIDATE.finditer(text):
         start, end = match.span()
-        at = bisect_left(starts, end)
-        # Overlapping findings of several kinds may be nested, so a few before this place are looked at.
-        if not any(s < end and start < e for s, e, _ in taken[max(0, at - 4):at]):
+        if reach[bisect_left(starts, end)] <= start:
             if not wanted.isdisjoint(_keys(None, match[0])):
                 nodes.append((start, end, None))
     if len(nodes) == len(taken):

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import random
+import re
+import time
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pixelframe.llm import private_data, quality, toxicity
@@ -111,3 +115,35 @@ def test_every_mention_is_found_however_many_there_are(before, after, match, men
     assert [text[s["start"]:s["end"]] for s in spans if s["kind"] == kind] == [match]
     assert [text[s["start"]:s["end"]] for s in spans if s["kind"] == f"{kind}_mention"] == [mention] * (before + after)
     assert mention not in private_data.mask_text(text)
+
+
+def test_personal_data_in_odd_texts_is_found_quickly():
+    # All contact data here is made up for the test.
+    zeros = "10." + "0" * 5_000 + "7.0.1"
+    texts = {zeros: [zeros], f"{'1' * 5_000}.1.1.1": [], "x" * 1_000_000 + "!x@b.c": ["x@b.c"], "a" * 1_000_000 + "@b": [],
+             "a@" * 200_000: [], "a@b-" * 100_000 + ".c": ["b-a@b-.c"], "-" * 1_000_000: [], "1 " * 300_000 + "+1": []}
+    for text, found in texts.items():
+        start = time.process_time()
+        spans = [s for s in private_data.find_private_data(text) if s["kind"] in private_data.KINDS]
+        assert [text[s["start"]:s["end"]] for s in spans] == found, text[:20]
+        assert time.process_time() - start < 5
+
+
+def test_a_number_inside_an_address_with_several_ips_is_no_mention():
+    # All contact data here is made up for the test.
+    address = "1.1.1.1-2.2.2.2-3.3.3.3-4.4.4.4-5.5.5.5-229-555-4838@mail.example.com"
+    spans = private_data.find_private_data(f"+1 (229) 555-4838 or {address}")
+    assert [s["kind"] for s in spans] == ["email"] + ["ip"] * 5 + ["phone"]
+
+
+@settings(max_examples=400, deadline=None)
+@given(st.lists(st.sampled_from([*"a.@-%1 +()0", "b.c", "@d.e", "255", "256", "1.2.3.4", "4111 1111 1111 1111", "+12345678"]),
+                max_size=14).map("".join))
+def test_base_spans_equal_the_plain_patterns(text):
+    number = lambda t: "".join(c for c in t if c.isdigit())
+    plain = [(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda t: True),
+             (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda t: all(int(p) < 256 for p in t.split("."))),
+             (r"[0-9]([\x20-]?[0-9])+", lambda t: 13 <= len(number(t)) <= 19 and private_data.luhn(number(t))),
+             (r"\+[0-9][\x20().0-9-]+[0-9]", lambda t: 9 <= len(number(t)) <= 15)]
+    assert private_data.pattern_spans(text) == [
+        [m.span() for m in re.finditer(pattern, text) if passes(m[0])] for pattern, passes in plain]
