@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelframe.llm.pieces import json_encoder, kept_encoder, tokenizer_file
+from pixelframe.llm.pieces import json_encoder, kept_encoder, slices, tokenizer_file
 from pixelframe.session import read_table
 
 WINDOW = 4096
@@ -129,7 +129,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, window: int
             columns = zip(*rows) if rows else [[] for _ in _PIECES]
             return pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, _PIECES)], schema=_PIECES)
 
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, whole[1])):
             for doc_id, ids in zip(batch[0].to_pylist(), encoder.encode(batch[1])):
                 packer.add(doc_id, ids.as_py() + end)
                 if len(packer.rows) >= 2000:

@@ -52,18 +52,31 @@ class PieceEncoder:
     """Encodes texts to little-endian 32-bit ids, each distinct piece of a batch once.
 
     ``encode_pieces`` gets a list of distinct pieces and returns the ids of each. Pieces are remembered in two tables
-    of ``limit`` pieces: when the recent one is full it becomes the older one, from which pieces move back when they
-    are met again. The limit changes speed and never results.
+    that together take about ``most_bytes``: when the recent one is half of that it becomes the older one, from which
+    pieces move back when they are met again. The limit changes speed and never results.
     """
 
-    def __init__(self, encode_pieces: Callable[[list[str]], list[list[int]]], limit: int = 300_000):
+    #: Bytes that a remembered piece takes beside its characters and ids, and pieces looked up between size checks.
+    ENTRY = 350
+    STEP = 20_000
+
+    def __init__(self, encode_pieces: Callable[[list[str]], list[list[int]]], most_bytes: int = 160 << 20):
         self.encode_pieces = encode_pieces
-        self.limit = limit
+        self.most_bytes = most_bytes
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.size = 0  # of the recent table
 
     def _ids(self, pieces: list[str]) -> list[bytes]:
         """The ids of distinct pieces, remembered or encoded."""
+        ids: list[bytes] = []
+        for at in range(0, len(pieces), self.STEP):
+            ids += self._few_ids(pieces[at:at + self.STEP])
+            if self.size > self.most_bytes // 2:
+                self.older, self.recent, self.size = self.recent, {}, 0
+        return ids
+
+    def _few_ids(self, pieces: list[str]) -> list[bytes]:
         known = self.recent
         ids = list(map(known.get, pieces))
         missing = [i for i, found in enumerate(ids) if found is None]
@@ -82,10 +95,10 @@ class PieceEncoder:
                 new[piece] = None
         known.update((p, array("I", found).tobytes()) for p, found in zip(new, self.encode_pieces(list(new))))
         known.update((p, known[word] + known[signs]) for p, word, signs in ends)
+        self.size += sum(map(len, map(known.__getitem__, new))) + sum(map(len, new)) + self.ENTRY * len(new)
         for i in missing:
             ids[i] = known[pieces[i]]
-        if len(known) > self.limit:
-            self.older, self.recent = known, {}
+            self.size += self.ENTRY + 5 * len(pieces[i])
         return ids
 
     def _joined(self, pieces: pa.Array) -> pa.Array:
@@ -112,9 +125,17 @@ class PieceEncoder:
         return pa.concat_arrays(found).take(pa.array(np.argsort(order)))
 
 
-def slices(batch: pa.Array | pa.RecordBatch, rows: int = 1500) -> Iterator:
-    """A batch in parts of few rows, so that what is made from them stays small; an empty batch is one part."""
-    return (batch.slice(at, rows) for at in range(0, max(len(batch), 1), rows))
+def slices(batch: pa.Array | pa.RecordBatch, values: pa.Array, most_bytes: int = 8 << 20) -> Iterator:
+    """A batch in parts whose ``values`` take about ``most_bytes`` at most, so that what is made from them stays small.
+
+    A longer value is a part of its own, and an empty batch is one part. Free memory goes back to the system after each
+    part, since a worker's process outlives its task.
+    """
+    ends = np.cumsum(pc.fill_null(pc.binary_length(values), 0).to_numpy().astype("int64"))
+    starts = [*np.unique(ends // most_bytes, return_index=True)[1].tolist()] or [0]
+    for start, end in zip(starts, [*starts[1:], len(ends)]):
+        yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
 
 
 def kept_encoder(make: Callable[..., PieceEncoder], *definition) -> PieceEncoder:
@@ -129,6 +150,11 @@ def kept_encoder(make: Callable[..., PieceEncoder], *definition) -> PieceEncoder
     return memory.encoder
 
 
+def forget_encoders() -> None:
+    """Free what :func:`kept_encoder` holds in this process, for tasks that need their memory for other work."""
+    sys.modules.pop("piece_encoder_memory", None)
+
+
 def json_encoder(definition: str) -> PieceEncoder:
     """An encoder for a BPE tokenizer given as the text of its JSON file.
 
@@ -171,7 +197,7 @@ def per_array(make: Callable[[], Callable[[pa.Array], pa.Array]], returns: str)
         def batches(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
             function = make()
             for values in arrays:
-                for part in slices(values):
+                for part in slices(values, values):
                     yield function(part)
 
         batches.__annotations__ = {"arrays": Iterator[pa.Array], "return": Iterator[pa.Array]}

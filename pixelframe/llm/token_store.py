@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelframe.llm.pieces import json_encoder, kept_encoder, slices, tokenizer_file
+from pixelframe.llm.pieces import forget_encoders, json_encoder, kept_encoder, slices, tokenizer_file
 from pixelframe.session import fresh_dir, read_table
 
 RANK_BYTES = 64  # bitmap bytes for each entry of a rank directory
@@ -108,7 +108,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str, end_id: int =
             return pa.record_batch([pa.array([v], f.type) for v, f in
                                     zip((part, start, doc_ids, ends, codes), fields)], schema=fields)
 
-        for batch in (part for whole in batches for part in slices(whole, 4000)):
+        for batch in (part for whole in batches for part in slices(whole, whole[1])):
             for doc_id, ids in zip(batch[0].to_pylist(), encoder.encode(batch[1])):
                 doc_ids.append(doc_id)
                 texts.append(ids.as_py() + end)
@@ -138,6 +138,7 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
     fields = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("ids", pa.binary())])
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_encoders()
         for batch in batches:
             for row in range(batch.num_rows):
                 part, start, doc_ids, ends, codes = (column[row].as_py() for column in batch.columns)

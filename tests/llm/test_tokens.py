@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -98,3 +99,20 @@ def test_counts_equal_a_unigram_tokenizer(docs):
 def test_equal_sums_give_the_longer_last_piece():
     count = token_counts.word_counter([("a", -1.0), ("b", -1.0), ("ab", -2.0)])
     assert (count("ab"), count("xxab"), count("")) == (1, 2, 0)
+
+
+def test_remembered_pieces_stay_within_their_bound():
+    with open(pieces.tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = pieces.json_encoder(file.read())
+    encoder.most_bytes = 40 << 20
+    text = " ".join(f"w{i:x}" for i in range(600_000))
+    (ids,) = encoder.encode(pa.array([text]))
+    assert len(encoder.recent) + len(encoder.older) < 130_000
+    assert encoder.encode(pa.array([text[-50_000:]]))[0].as_py()[-4_000:] == ids.as_py()[-4_000:]
+
+
+def test_slices_follow_the_size_of_values():
+    values = pa.array(["a" * n for n in (5, 5, 50, 1, 1, 1)] + [None])
+    assert [len(part) for part in pieces.slices(values, values, 10)] == [1, 1, 5]
+    assert pa.concat_arrays(list(pieces.slices(values, values, 10))).equals(values)
+    assert [len(part) for part in pieces.slices(values[:0], values[:0])] == [0]
