@@ -82,7 +82,7 @@ def byte_encoder(model: bytes, pattern: str = PATTERN) -> PieceEncoder:
         ids = iter(processor.encode(mapped, num_threads=1))
         return [[i for _ in ts for i in next(ids)] for ts in tokens]
 
-    return PieceEncoder(encode_pieces, most_bytes=100 << 20)
+    return PieceEncoder(encode_pieces, most_bytes=60 << 20)
 
 
 def encode_bpe(text: Column, tokens: list[bytes], pattern: str = PATTERN) -> Column:

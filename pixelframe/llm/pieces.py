@@ -53,58 +53,64 @@ class PieceEncoder:
 
     ``encode_pieces`` gets a list of distinct pieces and returns the ids of each. Pieces are remembered in two tables
     that together take about ``most_bytes``: when the recent one is half of that it becomes the older one, from which
-    pieces move back when they are met again. The limit changes speed and never results.
+    pieces move back when they are met again. Rare words, of which a corpus has no end, aren't remembered. All this
+    changes speed and never results.
     """
 
     #: Bytes that a remembered piece takes beside its characters and ids, and pieces looked up between size checks.
-    ENTRY = 350
+    ENTRY = 300
     STEP = 20_000
 
-    def __init__(self, encode_pieces: Callable[[list[str]], list[list[int]]], most_bytes: int = 160 << 20):
+    def __init__(self, encode_pieces: Callable[[list[str]], list[list[int]]], most_bytes: int = 80 << 20):
         self.encode_pieces = encode_pieces
         self.most_bytes = most_bytes
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         self.size = 0  # of the recent table
 
-    def _ids(self, pieces: list[str]) -> list[bytes]:
-        """The ids of distinct pieces, remembered or encoded."""
+    def _ids(self, pieces: list[str], often: list[bool]) -> list[bytes]:
+        """The ids of distinct pieces, remembered or encoded. Only those met ``often`` are worth remembering."""
         ids: list[bytes] = []
         for at in range(0, len(pieces), self.STEP):
-            ids += self._few_ids(pieces[at:at + self.STEP])
+            ids += self._few_ids(pieces[at:at + self.STEP], often[at:at + self.STEP])
             if self.size > self.most_bytes // 2:
                 self.older, self.recent, self.size = self.recent, {}, 0
         return ids
 
-    def _few_ids(self, pieces: list[str]) -> list[bytes]:
-        known = self.recent
+    def _few_ids(self, pieces: list[str], often: list[bool]) -> list[bytes]:
+        known, older = self.recent, self.older
         ids = list(map(known.get, pieces))
         missing = [i for i, found in enumerate(ids) if found is None]
+        found: dict[str, bytes] = {}
         new, ends = {}, []
         for i in missing:
             piece = pieces[i]
-            if found := self.older.get(piece):
-                known[piece] = found
-            elif (word := piece.rstrip(_SIGNS)) != piece and word[-1:].lower().isalpha():
+            if piece in older:
+                found[piece] = older[piece]
+            elif piece[-1:] in _SIGNS and (word := piece.rstrip(_SIGNS))[-1:].lower().isalpha():
                 # Signs after a letter are a token of their own, so a known word needs no new merges.
                 ends.append((piece, word, piece[len(word):]))
                 for part in ends[-1][1:]:
-                    if part not in known:
+                    if part in known:
+                        found[part] = known[part]
+                    else:
                         new[part] = None
             else:
                 new[piece] = None
-        known.update((p, array("I", found).tobytes()) for p, found in zip(new, self.encode_pieces(list(new))))
-        known.update((p, known[word] + known[signs]) for p, word, signs in ends)
-        self.size += sum(map(len, map(known.__getitem__, new))) + sum(map(len, new)) + self.ENTRY * len(new)
+        found.update((p, array("I", own).tobytes()) for p, own in zip(new, self.encode_pieces(list(new))))
+        found.update((p, found[word] + found[signs]) for p, word, signs in ends)
         for i in missing:
-            ids[i] = known[pieces[i]]
-            self.size += self.ENTRY + 5 * len(pieces[i])
+            ids[i] = found[pieces[i]]
+            if often[i]:
+                known[pieces[i]] = ids[i]
+                self.size += self.ENTRY + len(pieces[i]) + len(ids[i])
         return ids
 
     def _joined(self, pieces: pa.Array) -> pa.Array:
         """The ids of each list of pieces, one after another."""
         coded = pieces.flatten().dictionary_encode()
-        ids = pa.array(self._ids(coded.dictionary.to_pylist()), pa.binary()).take(coded.indices)
+        often = np.bincount(coded.indices, minlength=len(coded.dictionary)) > 1
+        ids = pa.array(self._ids(coded.dictionary.to_pylist(), often.tolist()), pa.binary()).take(coded.indices)
         # All ids already lie in one buffer in the order of the texts, so only the texts' ends are needed.
         ends = np.frombuffer(ids.buffers()[1], "int32", len(ids) + 1) if len(ids) else np.zeros(1, "int32")
         places = pieces.offsets.to_numpy()

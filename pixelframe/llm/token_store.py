@@ -83,7 +83,7 @@ class DirectCodes:
 
 
 def write_token_store(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2, id_col: str = "doc_id",
-                      text_col: str = "text", segment_tokens: int = 1 << 19) -> None:
+                      text_col: str = "text", segment_tokens: int = 1 << 18) -> None:
     """Tokenise ``docs`` in ascending order of id and write the token ids to a new store at ``path``.
 
     ``tokenizer`` is the path of a BPE tokenizer's JSON file; ``end_id`` follows each document. Null and empty

@@ -105,7 +105,7 @@ def test_remembered_pieces_stay_within_their_bound():
     with open(pieces.tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
         encoder = pieces.json_encoder(file.read())
     encoder.most_bytes = 40 << 20
-    text = " ".join(f"w{i:x}" for i in range(600_000))
+    text = " ".join(f"w{i:x}" for i in range(600_000)) * 2
     (ids,) = encoder.encode(pa.array([text]))
     assert len(encoder.recent) + len(encoder.older) < 130_000
     assert encoder.encode(pa.array([text[-50_000:]]))[0].as_py()[-4_000:] == ids.as_py()[-4_000:]
