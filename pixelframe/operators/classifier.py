@@ -279,6 +279,22 @@ def fit_network(projected: DataFrame, layers: Sequence[int], seed: int = SEED, b
     return [float(x) for x in model.weights.toArray()], int(model.summary().totalIterations)
 
 
+def fit_projected(projected: DataFrame, layers: Sequence[int], rows: int, seed: int = SEED,
+                  block_size: int = BLOCK_SIZE, max_iter: int = MAX_ITER, tol: float = TOL, partitions: int | None = None):
+    """Train the network on ``rows`` projected images with a label index; returns ``(weights, iterations)``.
+
+    L-BFGS passes over the rows once per iteration, so they are kept (k doubles and a label per image), dealt out and
+    ordered by content.
+    """
+    key = F.xxhash64(_as_array(projected, "principal_features"), "label_index")
+    partitions = partitions or max(LEAST_TRAIN_PARTITIONS, -(-rows // TRAIN_ROWS))
+    projected = projected.repartition(partitions, key).sortWithinPartitions(key).persist()
+    try:
+        return fit_network(projected, layers, seed, block_size, max_iter, tol)
+    finally:
+        projected.unpersist()
+
+
 def fit_classifier(train: DataFrame, k: int = DEFAULT_K, hidden: int | None = None, seed: int = SEED,
                    block_size: int = BLOCK_SIZE, max_iter: int = MAX_ITER, tol: float = TOL,
                    features: str = "features", label: str = "label", partitions: int | None = None):
@@ -297,17 +313,8 @@ def fit_classifier(train: DataFrame, k: int = DEFAULT_K, hidden: int | None = No
         lookup = LabelLookup(labels=labels)
         projection = Projection(k=k, pc=[float(x) for x in pc.reshape(-1)])
         layers = [k, hidden or 2 * k, len(labels)]
-        # L-BFGS passes over the projected rows once per iteration: keep them (k doubles and a label per
-        # image) instead of re-running the projection each time, dealt out and ordered by content.
         projected = projection.transform(lookup.transform(train)).select("principal_features", "label_index")
-        key = F.xxhash64(_as_array(projected, "principal_features"), "label_index")
-        partitions = partitions or max(LEAST_TRAIN_PARTITIONS, -(-train.count() // TRAIN_ROWS))
-        projected = projected.repartition(partitions, key).sortWithinPartitions(key)
-        projected = projected.persist()
-        try:
-            weights, iterations = fit_network(projected, layers, seed, block_size, max_iter, tol)
-        finally:
-            projected.unpersist()
+        weights, iterations = fit_projected(projected, layers, train.count(), seed, block_size, max_iter, tol, partitions)
     finally:
         train.unpersist()
     pipeline = PipelineModel(stages=[lookup, projection, Network(layers=layers, weights=weights),

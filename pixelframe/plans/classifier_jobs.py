@@ -61,10 +61,14 @@ def digit_images(spark: SparkSession, folder: str, split: str | None, height: in
 
 
 def sized_images(spark: SparkSession, folder: str, height: int, width: int) -> DataFrame:
-    """Distinct images of one size with a full pixel array; the label may be null."""
+    """Images of one size with a full pixel array; the label may be null.
+
+    Replayed rows are still there. They are exact copies, so jobs drop them from their small results, and no pixels are
+    shuffled.
+    """
     rows = images(spark, folder).where(
         (F.col("height") == height) & (F.col("width") == width) & F.col("pixels").isNotNull() & px.has_shape())
-    return ops.distinct_images(rows.select(*ops.KEY, "label", "height", "width", "pixels"))
+    return rows.select(*ops.KEY, "label", "height", "width", "pixels")
 
 
 def stored_model(spark: SparkSession, folder: str, model_id: str = DEFAULT_MODEL) -> dict:
@@ -136,21 +140,21 @@ def _stored_stages(spark: SparkSession, folder: str, model_id: str):
 def pca_project(spark: SparkSession, folder: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
     """Images of the stored model's size projected onto its components."""
     stages, rows = _stored_stages(spark, folder, model_id)
-    return stages[1].transform(rows).select(*ops.KEY, "principal_features")
+    return ops.distinct_images(stages[1].transform(rows).select(*ops.KEY, "principal_features"))
 
 
 def mlp_predict(spark: SparkSession, folder: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
     """The stored network's most likely class index and class probabilities for every projected image."""
     stages, rows = _stored_stages(spark, folder, model_id)
     scored = stages[2].transform(stages[1].transform(rows))
-    return scored.select(*ops.KEY, "label_index_prediction", "probability")
+    return ops.distinct_images(scored.select(*ops.KEY, "label_index_prediction", "probability"))
 
 
 def label_decode(spark: SparkSession, folder: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
     """The stored model's predicted label text for every image of its size."""
     stages, rows = _stored_stages(spark, folder, model_id)
     scored = stages[3].transform(stages[2].transform(stages[1].transform(rows)))
-    return scored.select(*ops.KEY, "label_prediction")
+    return ops.distinct_images(scored.select(*ops.KEY, "label_prediction"))
 
 
 def mlp_fit(spark: SparkSession, folder: str, k: int = clf.DEFAULT_K) -> DataFrame:
@@ -199,7 +203,7 @@ def classifier_score(spark: SparkSession, folder: str, model_id: str = DEFAULT_M
     """Score every image of the stored model's size with its four-stage pipeline."""
     model = stored_model(spark, folder, model_id)
     rows = sized_images(spark, folder, model["height"], model["width"])
-    return score_with(clf.model_pipeline(model), rows)
+    return ops.distinct_images(score_with(clf.model_pipeline(model), rows))
 
 
 def save_stored(spark: SparkSession, folder: str, model_id: str = DEFAULT_MODEL, path: str | None = None) -> str:
@@ -224,7 +228,7 @@ def model_load(spark: SparkSession, folder: str, model_id: str = DEFAULT_MODEL)
     loaded = PipelineModel.read().session(other).load(path)
     model = stored_model(other, folder, model_id)
     rows = sized_images(other, folder, model["height"], model["width"])
-    return score_with(loaded, rows)
+    return ops.distinct_images(score_with(loaded, rows))
 
 
 def train_and_save(spark: SparkSession, train: DataFrame, name: str, k: int = clf.DEFAULT_K):
@@ -314,12 +318,10 @@ def _with_accuracy(counts: DataFrame) -> DataFrame:
 def compare_models(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored model's accuracy on the t10k digit images of its size, best first."""
     models = all_models(spark, folder)
-    rows = ops.distinct_images(
-        images(spark, folder)
-        .where((F.col("split") == "t10k") & F.col("label").between(0, 9) & F.col("pixels").isNotNull()
-               & px.has_shape())
-        .select(*ops.KEY, "label", "height", "width", "pixels"))
-    counts = _model_accuracy(clf.score_models(rows, models, keep=(*ops.KEY, "label")), ["model_id"])
+    rows = images(spark, folder).where(
+        (F.col("split") == "t10k") & F.col("label").between(0, 9) & F.col("pixels").isNotNull() & px.has_shape())
+    scored = clf.score_models(rows, models, keep=(*ops.KEY, "label")).dropDuplicates(["model_id", *ops.KEY])
+    counts = _model_accuracy(scored, ["model_id"])
     ids = spark.createDataFrame([(m["model_id"],) for m in models], "model_id string")
     ranked = _with_accuracy(ids.join(counts, "model_id", "left"))
     return ranked.select("model_id", "images", "correct", "accuracy").orderBy(

@@ -1,7 +1,7 @@
 """Jobs over the landed IDX file listing ``idx_files``: headers, audits and decoded records.
 
 Each job takes ``(spark, folder)`` and reads ``<folder>/idx_files.parquet``. Only pairs whose audit
-status is ``ok`` are decoded; the audit itself touches just the first 16 bytes of every file.
+status is ``ok`` are decoded.
 """
 
 from __future__ import annotations
@@ -9,7 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pixelframe.functions import pixels as px
+from pixelframe.session import fresh_dir
 from pixelframe.sources import idx
+from pixelframe.sources.idx_export import export_images
+from pixelframe.sources.idx_folder import report_invalid
 from pixelframe.sources.tables import read_table
 
 RECORD_COLUMNS = ["shard", "image_id", "label", "height", "width", "pixels"]
@@ -73,36 +77,29 @@ def first_n(spark: SparkSession, folder: str, n: int = 2) -> DataFrame:
     return listing(spark, folder).records(max_records=n).select(*RECORD_COLUMNS)
 
 
-class InvalidPairError(ValueError):
-    """A split holds a pair that failed its audit."""
+def dataset_split_scan(spark: SparkSession, folder: str, root: str = "/landing/idx/", split: str = "train",
+                       strict: bool = False) -> DataFrame:
+    """Records of every valid pair of ``split`` (``train`` or ``t10k``) under the path prefix ``root``.
 
-
-def read_split(spark: SparkSession, files: DataFrame, root: str = "/landing/idx/",
-               split: str = "train", max_records: int | None = None) -> DataFrame:
-    """Records of every pair of ``split`` under the path prefix ``root``, after checking all of them.
-
-    Raises :class:`InvalidPairError` naming one failing shard and its status if any pair of the split
-    is not ok; only that one audit row reaches the driver.
+    Every other pair is reported in the log with its status. The job fails instead if ``strict`` is set and a pair isn't
+    valid, or if there are pairs but none is valid.
     """
-    view = idx.IdxListing(files)
-    chosen = view.audit.where(F.col("shard").startswith(root) & (F.col("split") == split))
-    bad = chosen.where(F.col("status") != "ok").select("shard", "status").limit(1).collect()
-    if bad:
-        raise InvalidPairError(f"{split} pair {bad[0]['shard']} is invalid: {bad[0]['status']}")
-    records = view.records(statuses=chosen, max_records=max_records)
-    return records.select("shard", F.lit(split).alias("split"), *RECORD_COLUMNS[1:])
+    files = listing(spark, folder)
+    chosen = files.audit.where(F.col("shard").startswith(root) & (F.col("split") == split))
+    # Written once, since the audit inflates every gzip file.
+    path = fresh_dir(spark, "split-audit")
+    chosen.write.parquet(path)
+    audited = spark.read.parquet(path)
+    report_invalid(audited, strict)
+    return files.records(statuses=audited).select("shard", F.lit(split).alias("split"), *RECORD_COLUMNS[1:])
 
 
-def load_idx_split(spark: SparkSession, *paths: str, split: str = "train", max_records: int | None = None) -> DataFrame:
-    """Labelled images from IDX files: those of ``split`` in a folder, or two files given by name.
+def export_idx_dataset(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the clean labelled images as IDX file pairs below ``out``, one for each split and image size.
 
-    With ``max_records`` only the first records of each pair are read. A bad pair fails as in :func:`read_split`.
+    Returns each file's path, number of records, length and SHA-256. A rerun replaces the files.
     """
-    files = spark.read.format("binaryFile").load(list(paths)).select("path", "content")
-    return read_split(spark, files, "", split, max_records)
-
-
-def dataset_split_scan(spark: SparkSession, folder: str, root: str = "/landing/idx/",
-                       split: str = "train") -> DataFrame:
-    """The ``train`` (or ``t10k``) split under ``root``, validated and decoded; fails on a bad pair."""
-    return read_split(spark, read_table(spark, folder, "idx_files"), root, split)
+    images = read_table(spark, folder, "labelled_images").where(
+        F.col("split").isin("train", "t10k") & F.col("label").between(0, 9) & F.col("pixels").isNotNull()
+        & px.has_shape() & ~px.out_of_range())
+    return export_images(images, out or fresh_dir(spark, "idx-export"), fresh_dir(spark, "idx-parts"))

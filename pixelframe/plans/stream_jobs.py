@@ -46,9 +46,14 @@ def idx_ingest_to_table(spark: SparkSession, folder: str, out: str | None = None
 
 def stream_idx_ingest(spark: SparkSession, folder: str, out: str | None = None,
                       checkpoint: str | None = None) -> DataFrame:
-    """Ingest the IDX file listing as a stream, deciding each pair once both of its files have landed."""
+    """Ingest the IDX file listing as a stream, deciding each pair once both of its files have landed.
+
+    Shards that still miss a file at the end are reported with the invalid ones by
+    :func:`pixelframe.sources.ingest.quarantine`.
+    """
     out, checkpoint = _folders(spark, "stream_idx_ingest", out, checkpoint)
     _run(idx_stream.start_ingest(spark, _table(folder, "idx_files"), out, checkpoint))
+    idx_stream.report_pending(spark, out, checkpoint)
     return ingest.read_table(spark, out)
 
 

@@ -11,20 +11,23 @@ first ``-`` is its *split* (``train`` or ``t10k``).
 
 How the work is laid out on Spark:
 
-* Gzip members are inflated in Arrow batches by :func:`expand`; plain files never leave the JVM.
 * Header words are plain column expressions over the first 16 bytes of each file, so the audit
-  shuffles a few numbers per file, never file contents.
+  shuffles a few numbers per file, never file contents. Gzip files are inflated as a stream to find these bytes
+  and the length, and once more to cut their records, so they are never held inflated.
 * Records are decoded from pairs: the two files of a valid shard are joined on the shard (one shuffle
   of raw bytes; Spark's adaptive execution turns it into a broadcast when the measured side is small),
-  cut into chunks of whole records by ``substring`` in the JVM, and each chunk is turned into rows by
+  cut into ranges of whole records by ``substring`` in the JVM, and each range is turned into rows by
   NumPy inside ``mapInArrow``. Labels and pixels of a record come out of the same chunk, so labels
   and images are paired without a join on the image key.
 """
 
 from __future__ import annotations
 
+import gzip
 import zlib
 from collections.abc import Iterator
+from io import BytesIO
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -39,9 +42,6 @@ IMAGES_MAGIC = 2051
 LABELS_HEADER = 8
 IMAGES_HEADER = 16
 
-# Pair statuses, in the order they are tested; the first that applies is a pair's status.
-PAIR_STATUSES = ("missing_file", "short_header", "bad_magic", "bad_length", "count_mismatch", "ok")
-
 # Payload bytes per decoded chunk: bounds the size of one Arrow batch and of one task's working set.
 CHUNK_BYTES = 8 << 20
 # Records per Arrow batch handed back to Spark.
@@ -50,7 +50,6 @@ BATCH_RECORDS = 4096
 _NAME = r"^(.*)-(labels-idx1|images-idx3)-ubyte(\.gz)?$"
 
 RECORD_SCHEMA = ("shard string, image_id bigint, label int, height int, width int, pixels array<int>")
-_EXPANDED_SCHEMA = "path string, content binary, readable boolean"
 
 
 def describe(files: DataFrame) -> DataFrame:
@@ -70,101 +69,49 @@ def describe(files: DataFrame) -> DataFrame:
     )
 
 
-def _inflate(data: bytes | None) -> bytes | None:
-    """Inflate a whole gzip stream (several members allowed); None when it is not valid gzip."""
-    if data is None:
-        return None
-    out = []
-    try:
-        while data:
-            d = zlib.decompressobj(wbits=31)
-            out.append(d.decompress(data))
-            if not d.eof:
-                return None
-            data = d.unused_data
-    except zlib.error:
-        return None
-    return b"".join(out)
-
-
-def _inflate_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        paths = batch.column("path")
-        raw = batch.column("content").to_pylist()
-        inflated = [_inflate(b) for b in raw]
-        yield pa.RecordBatch.from_arrays(
-            [paths, pa.array(inflated, pa.binary()), pa.array([b is not None for b in inflated])],
-            names=["path", "content", "readable"],
-        )
-
+def measure(stream: BinaryIO, step: int = 1 << 20) -> tuple[bytes | None, int | None, bool]:
+    """``(first header bytes, inflated length, True)`` of a gzip stream, or ``(None, None, False)`` if it is broken.
 
-def _inflate_head(data: bytes | None, keep: int = IMAGES_HEADER, step: int = 1 << 20):
-    """``(first keep bytes, inflated length, readable)`` of a gzip stream, inflating ``step`` bytes at a
-    time so a large file is measured without holding its inflated bytes."""
-    if data is None:
-        return None, None, False
-    head, total = b"", 0
+    The stream is inflated to its end, ``step`` bytes at a time, so only a valid one counts and none is held whole.
+    """
     try:
-        while data:
-            d = zlib.decompressobj(wbits=31)
-            chunk = d.decompress(data, step)
-            while True:
-                if len(head) < keep:
-                    head += chunk[:keep - len(head)]
-                total += len(chunk)
-                if d.eof or not d.unconsumed_tail:
-                    break
-                chunk = d.decompress(d.unconsumed_tail, step)
-            if not d.eof:
-                rest = d.flush()
-                total += len(rest)
-                if not d.eof:
-                    return None, None, False
-            data = d.unused_data
-    except zlib.error:
+        with gzip.GzipFile(fileobj=stream) as inflated:
+            head = inflated.read(IMAGES_HEADER)
+            length = len(head)
+            while part := inflated.read(step):
+                length += len(part)
+        return head, length, True
+    except (OSError, EOFError, zlib.error):
         return None, None, False
-    return head, total, True
 
 
-def _head_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        heads = [_inflate_head(b) for b in batch.column("content").to_pylist()]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("path"), pa.array([h[0] for h in heads], pa.binary()),
-             pa.array([h[1] for h in heads], pa.int64()), pa.array([h[2] for h in heads])],
-            names=["path", "content", "bytes", "readable"],
-        )
+        rows = []
+        for path, head, length, packed in zip(*(batch.column(c) for c in ("path", "content", "bytes", "packed"))):
+            found = measure(BytesIO(packed.as_py())) if packed.is_valid else (head.as_py(), length.as_py(), True)
+            rows.append((path.as_py(), *found))
+        types = [pa.string(), pa.binary(), pa.int64(), pa.bool_()]
+        columns = zip(*rows) if rows else [[]] * len(types)
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
+                                         names=["path", "content", "bytes", "readable"])
 
 
-def expand_heads(files: DataFrame) -> DataFrame:
-    """The listing with each file's first header bytes and inflated length, for audits.
+HEADS_SCHEMA = "path string, content binary, bytes bigint, readable boolean"
 
-    Plain files keep their bytes in the JVM; gzip files are inflated in a streaming pass that keeps only
-    the header, so auditing a large compressed file never holds its inflated payload.
-    """
-    plain = files.where(~F.col("path").endswith(".gz")).select(
-        "path", "content", F.length("content").cast("bigint").alias("bytes"), F.lit(True).alias("readable"))
-    inflated = (
-        files.where(F.col("path").endswith(".gz"))
-        .select("path", "content")
-        .mapInArrow(_head_batches, "path string, content binary, bytes bigint, readable boolean")
-    )
-    return describe(plain.unionByName(inflated))
 
+def expand_heads(files: DataFrame) -> DataFrame:
+    """The listing with each file's first header bytes and inflated length, for audits.
 
-def expand(files: DataFrame) -> DataFrame:
-    """The listing with gzip content inflated; ``readable`` is false where a gzip stream is broken.
-
-    Only the gzipped rows pass through Python, one Arrow batch at a time; the others keep their bytes
-    in the JVM. The two branches are a union, which adds no shuffle. A broken stream gets null content.
+    One scan serves both kinds of files: of plain ones only the header leaves the JVM, and gzip files are inflated in a
+    streaming pass. ``readable`` is false where a gzip stream is broken.
     """
-    plain = files.where(~F.col("path").endswith(".gz")).withColumn("readable", F.lit(True))
-    inflated = (
-        files.where(F.col("path").endswith(".gz"))
-        .select("path", "content")
-        .mapInArrow(_inflate_batches, _EXPANDED_SCHEMA)
-    )
-    return describe(plain.select("path", "content", "readable").unionByName(inflated))
+    return describe(files.select(
+        "path",
+        F.substring("content", 1, IMAGES_HEADER).alias("content"),
+        F.length("content").cast("bigint").alias("bytes"),
+        F.when(F.col("path").endswith(".gz"), F.col("content")).alias("packed"),
+    ).mapInArrow(_measured, HEADS_SCHEMA))
 
 
 def word(offset: int, content: str = "content") -> F.Column:
@@ -175,14 +122,18 @@ def word(offset: int, content: str = "content") -> F.Column:
 
 
 def headers(files: DataFrame) -> DataFrame:
-    """One row per file: path, side, gzipped, magic, count, height, width and inflated ``bytes``.
+    """One row per file: path, side, gzipped, magic, count, height, width and inflated ``bytes``."""
+    return header_words(expand_heads(files))
+
+
+def header_words(heads: DataFrame) -> DataFrame:
+    """The header fields of described files whose ``content`` holds their first bytes.
 
     Every field is read from the file's own bytes whatever its magic; a field is null when the file is
     too short to hold it, and height and width are null for labels files.
     """
-    expanded = expand_heads(files)
     images = F.col("side") == "images"
-    return expanded.select(
+    return heads.select(
         "path", "shard", "side", "split", "gzipped", "readable",
         word(0).alias("magic"),
         word(4).alias("count"),
@@ -280,106 +231,122 @@ def audit(pairs: DataFrame) -> DataFrame:
     )
 
 
+def read_records(shard: str, first: int, count: int, height: int | None, width: int | None,
+                 labels: BinaryIO | None, images: BinaryIO | None) -> Iterator[pa.RecordBatch]:
+    """``count`` records from streams that stand at record ``first``, in batches of bounded size.
+
+    Labels are read as unsigned bytes (so byte 0xc8 is 200); pixels come in file order. A side without a stream is null.
+    """
+    size = height * width if images else 0
+    most = max(1, min(BATCH_RECORDS, CHUNK_BYTES // max(size, 1)))
+    for at in range(first, first + count, most):
+        n = min(most, first + count - at)
+        label = height_ = width_ = pa.nulls(n, pa.int32())
+        pixels = pa.nulls(n, pa.list_(pa.int32()))
+        if labels:
+            label = pa.array(np.frombuffer(_exactly(labels, n), "uint8").astype("int32"))
+        if images:
+            values = np.frombuffer(_exactly(images, n * size), "uint8").astype("int32")
+            pixels = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype="int32") * size), pa.array(values))
+            height_, width_ = (pa.array(np.full(n, v, "int32")) for v in (height, width))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([shard] * n, pa.string()), pa.array(np.arange(at, at + n)), label, height_, width_, pixels],
+            names=["shard", "image_id", "label", "height", "width", "pixels"])
+
+
+def _exactly(stream: BinaryIO, size: int) -> bytes:
+    """The next ``size`` bytes; an error if the stream ends before, as when a file changes during a job."""
+    data = stream.read(size)
+    while len(data) < size:
+        more = stream.read(size - len(data))
+        if not more:
+            raise EOFError("an IDX file ended before its last record")
+        data += more
+    return data
+
+
+def at_first_record(stream: BinaryIO, header: int) -> BinaryIO:
+    """A gzip stream, inflated and moved behind the header."""
+    inflated = gzip.GzipFile(fileobj=stream)
+    _exactly(inflated, header)
+    return inflated
+
+
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn chunk rows ``(shard, first_id, records, height, width, label_bytes, image_bytes)`` into records."""
     for batch in batches:
-        for r in batch.to_pylist():
-            n, h, w = r["records"], r["height"], r["width"]
-            hw = h * w if h is not None and w is not None else 0
-            labels = None
-            if r["label_bytes"] is not None:
-                labels = np.frombuffer(r["label_bytes"], dtype=np.uint8, count=n).astype(np.int32)
-            pixels = None
-            if r["image_bytes"] is not None:
-                pixels = np.frombuffer(r["image_bytes"], dtype=np.uint8, count=n * hw).astype(np.int32)
-            for lo in range(0, n, BATCH_RECORDS):
-                hi = min(n, lo + BATCH_RECORDS)
-                m = hi - lo
-                ids = np.arange(r["first_id"] + lo, r["first_id"] + hi, dtype=np.int64)
-                if labels is not None:
-                    label_col = pa.array(labels[lo:hi])
-                else:
-                    label_col = pa.nulls(m, pa.int32())
-                if pixels is not None:
-                    offsets = pa.array(np.arange(m + 1, dtype=np.int32) * hw)
-                    pixel_col = pa.ListArray.from_arrays(offsets, pa.array(pixels[lo * hw:hi * hw]))
-                    size = pa.array(np.full(m, h, dtype=np.int32)), pa.array(np.full(m, w, dtype=np.int32))
-                else:
-                    pixel_col = pa.nulls(m, pa.list_(pa.int32()))
-                    size = pa.nulls(m, pa.int32()), pa.nulls(m, pa.int32())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([r["shard"]] * m, pa.string()), pa.array(ids), label_col, size[0], size[1],
-                     pixel_col],
-                    names=["shard", "image_id", "label", "height", "width", "pixels"],
-                )
-
-
-def _chunks(pairs: DataFrame, labels: bool, images: bool) -> DataFrame:
-    """Cut each valid pair into chunk rows of whole records, with only the requested sides' bytes.
-
-    ``pairs`` holds ``shard, count, height, width`` and ``label_content`` / ``image_content``. The cut is
-    a JVM ``transform`` over ``sequence``; the exploded output no longer carries the whole file.
-    """
-    hw = F.col("height") * F.col("width")
-    per_chunk = F.greatest(F.lit(1).cast("bigint"), F.floor(F.lit(CHUNK_BYTES) / F.greatest(hw, F.lit(1))).cast("bigint"))
-    n_chunks = F.ceil(F.col("count") / F.col("per_chunk")).cast("bigint")
-    with_plan = (
-        pairs.where(F.col("count") > 0)
-        .withColumn("per_chunk", per_chunk)
-        .withColumn("height", F.col("height").cast("int"))
-        .withColumn("width", F.col("width").cast("int"))
-    )
+        for i in range(batch.num_rows):
+            row = {name: batch.column(name)[i].as_py() for name in batch.schema.names}
 
-    def cut(c):
-        first = c * F.col("per_chunk")
-        records = F.least(F.col("per_chunk"), F.col("count") - first)
-        fields = [first.alias("first_id"), records.alias("records")]
-        fields.append(
-            F.substring(F.col("label_content"), (LABELS_HEADER + 1 + first).cast("int"), records.cast("int"))
-            .alias("label_bytes") if labels else F.lit(None).cast("binary").alias("label_bytes"))
-        fields.append(
-            F.substring(F.col("image_content"), (IMAGES_HEADER + 1 + first * hw).cast("int"),
-                        (records * hw).cast("int")).alias("image_bytes")
-            if images else F.lit(None).cast("binary").alias("image_bytes"))
-        return F.struct(*fields)
-
-    chunks = with_plan.select(
-        "shard", "height", "width",
-        F.explode(F.transform(F.sequence(F.lit(0).cast("bigint"), n_chunks - 1), cut)).alias("c"),
-    )
-    return chunks.select("shard", "c.first_id", "c.records", "height", "width", "c.label_bytes",
-                         "c.image_bytes")
+            def side(name: str, header: int) -> BinaryIO | None:
+                data = row[f"{name}_bytes"]
+                if data is None:
+                    return None
+                return at_first_record(BytesIO(data), header) if row[f"{name}_gzipped"] else BytesIO(data)
+
+            yield from read_records(row["shard"], row["first_id"], row["records"], row["height"], row["width"],
+                                    side("label", LABELS_HEADER), side("image", IMAGES_HEADER))
 
 
-def valid_pairs(expanded: DataFrame, statuses: DataFrame, labels: bool = True,
-                images: bool = True, max_records: int | None = None) -> DataFrame:
-    """Shards with status ok, their record count and size, and the content of the requested sides.
+def record_ranges(pairs: DataFrame, whole: F.Column) -> DataFrame:
+    """``pairs(count, height, width, ...)`` once for each range of records: ``first_id`` and ``records``.
 
-    ``expanded`` is the output of :func:`expand`; ``statuses`` the output of :func:`audit`. With
-    ``max_records`` only the first records of each pair are planned, so the rest is never cut or decoded.
+    A range holds about ``CHUNK_BYTES`` of pixels, except that a pair for which ``whole`` holds is one range.
     """
-    count = F.col("labels_count")
-    if max_records is not None:
-        count = F.least(count, F.lit(max(0, int(max_records))).cast("bigint"))
-    ok = statuses.where(F.col("status") == "ok").select("shard", count.alias("count"), "height", "width")
-    out = ok
-    for wanted, side, name in ((labels, "labels", "label_content"), (images, "images", "image_content")):
+    size = F.greatest(F.col("height") * F.col("width"), F.lit(1))
+    most = F.greatest(F.lit(1), F.floor(F.lit(CHUNK_BYTES) / size)).cast("bigint")
+    step = F.when(whole, F.col("count")).otherwise(most)
+    firsts = F.sequence(F.lit(0).cast("bigint"), F.col("count") - 1, step)
+    return pairs.where(F.col("count") > 0).select("*", F.explode(firsts).alias("first_id")).withColumn(
+        "records", F.least(step, F.col("count") - F.col("first_id")))
+
+
+def valid_pairs(files: DataFrame, statuses: DataFrame, labels: bool = True, images: bool = True,
+                max_records: int | None = None) -> DataFrame:
+    """Shards with status ok, their record count and size, and the content of the requested sides as it lies there.
+
+    With ``max_records`` only the first records of each pair are planned, so the rest is never cut, inflated or decoded.
+    """
+    out = limited(statuses.where(F.col("status") == "ok"), max_records).select("shard", "count", "height", "width")
+    described = describe(files)
+    for wanted, side, name in ((labels, "labels", "label"), (images, "images", "image")):
         if wanted:
-            content = expanded.where(F.col("side") == side).select("shard", F.col("content").alias(name))
+            content = described.where(F.col("side") == side).select(
+                "shard", F.col("content").alias(f"{name}_content"), F.col("gzipped").alias(f"{name}_gzipped"))
             out = out.join(content, "shard")
         else:
-            out = out.withColumn(name, F.lit(None).cast("binary"))
+            out = out.withColumns({f"{name}_content": F.lit(None).cast("binary"), f"{name}_gzipped": F.lit(False)})
     return out
 
 
-def decode(pairs: DataFrame, labels: bool = True, images: bool = True) -> DataFrame:
+def limited(pairs: DataFrame, max_records: int | None) -> DataFrame:
+    """Audited pairs with their ``count`` of records, at most ``max_records`` each, and whole-number sizes."""
+    count = F.col("labels_count")
+    if max_records is not None:
+        count = F.least(count, F.lit(max(0, int(max_records))).cast("bigint"))
+    return pairs.withColumns({"count": count, "height": F.col("height").cast("int"), "width": F.col("width").cast("int")})
+
+
+def decode(pairs: DataFrame) -> DataFrame:
     """Records of the given valid pairs: ``shard, image_id, label, height, width, pixels``.
 
-    Labels are read as unsigned bytes (so byte 0xc8 is 200); pixels are ``array<int>`` 0..255 in file
-    order. A side not requested comes back null. The chunks of a pair are dealt out over tasks as bytes, so
-    one large pair is decoded by several of them.
+    Plain files are cut into ranges of records in the JVM, which are dealt out over tasks as bytes, so one large pair is
+    decoded by several of them. A gzip file can't be cut; its pair is one range, and its records are cut while the file
+    is inflated.
     """
-    return _chunks(pairs, labels, images).repartition("shard", "first_id").mapInArrow(_decode_batches, RECORD_SCHEMA)
+    packed = F.col("label_gzipped") | F.col("image_gzipped")
+
+    def cut(name: str, header: int, size: F.Column) -> F.Column:
+        content = F.col(f"{name}_content")
+        part = F.substring(content, (header + 1 + F.col("first_id") * size).cast("int"),
+                           (F.col("records") * size).cast("int"))
+        return F.when(F.col(f"{name}_gzipped"), content).otherwise(part).alias(f"{name}_bytes")
+
+    pixels = F.col("height") * F.col("width")
+    chunks = record_ranges(pairs, packed).select(
+        "shard", "first_id", "records", "height", "width", "label_gzipped", "image_gzipped",
+        cut("label", LABELS_HEADER, F.lit(1)), cut("image", IMAGES_HEADER, pixels))
+    return chunks.repartition("shard", "first_id").mapInArrow(_decode_batches, RECORD_SCHEMA)
 
 
 class IdxListing:
@@ -398,7 +365,4 @@ class IdxListing:
                 max_records: int | None = None) -> DataFrame:
         """Decoded records of every ok pair (or of the ok pairs in ``statuses``), in file order per pair."""
         chosen = self.audit if statuses is None else statuses
-        side = F.regexp_extract("path", _NAME, 2)
-        wanted = self.files.where(((side == "labels-idx1") & F.lit(labels)) | ((side != "labels-idx1") & F.lit(images)))
-        pairs = valid_pairs(expand(wanted), chosen, labels, images, max_records)
-        return decode(pairs, labels, images)
+        return decode(valid_pairs(self.files, chosen, labels, images, max_records))

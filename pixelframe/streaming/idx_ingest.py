@@ -1,31 +1,33 @@
 """Structured Streaming ingest of IDX files as they land.
 
-Each micro-batch appends its files to a landed-files table below the output folder, then decides the
-shards it touched whose labels and images files have both landed: their pairs are audited and handed to
-the idempotent batch ingest (:mod:`pixelframe.sources.ingest`), which writes ok pairs once and
-quarantines the rest. A file whose partner has not landed stays pending in the landed table until a
-later batch brings the partner. A replayed batch after a restart re-appends its files (read back
-de-duplicated by path) and finds its shards already decided, so nothing lands twice.
-
-The landed table is partitioned by a hash bucket of the shard, so a batch reads back only the buckets of
-the shards it touched rather than every file landed so far.
+The stream is grouped by shard. A file that lands alone waits in the query's state, which lies in RocksDB and is part of
+the checkpoint. When its partner lands, both leave the state as a pair, and the pair goes to the idempotent batch ingest
+(:mod:`pixelframe.sources.ingest`), which writes ok pairs once and quarantines the rest. So the stream holds undecided
+files only, however many have landed. A batch that is replayed after a stop gives the same pairs, which the ingest
+recognises, so nothing lands twice.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pixelframe.sources import idx
 from pixelframe.sources import ingest
 from pixelframe.sources.tables import stream_path
+from pixelframe.streaming.state import state_on_disk
+
+log = logging.getLogger("pixelframe")
 
 FILE_SCHEMA = "path string, modification_time timestamp, length bigint, content binary"
-LANDED_SCHEMA = "path string, modification_time timestamp, content binary, batch bigint, bucket int"
-# Hash buckets of the landed table; a batch touching few shards reads few of them.
-BUCKETS = 256
+WAITING_SCHEMA = "side string, path string, content binary"
 
 
 def file_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -36,37 +38,44 @@ def file_stream(spark: SparkSession, source: str, files_per_trigger: int | None
     return reader.parquet(stream_path(source))
 
 
-def _bucket(shard: F.Column) -> F.Column:
-    return F.pmod(F.xxhash64(shard), F.lit(BUCKETS)).cast("int")
+def match_partners(key: tuple, landed: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Both files of a shard once they have landed; a file without its partner waits in the state.
 
+    If a side lands again while it waits, the first file counts.
+    """
+    files = {}
+    if state.exists:
+        side, path, content = state.get
+        files[side] = (path, content)
+    for part in landed:
+        for side, path, content in zip(part["side"], part["path"], part["content"]):
+            files.setdefault(side, (path, content))
+    if len(files) == 2:
+        if state.exists:
+            state.remove()
+        yield pd.DataFrame(list(files.values()), columns=["path", "content"])
+    else:
+        ((side, waiting),) = files.items()
+        state.update((side, *waiting))
 
-def landed(spark: SparkSession, out: str, buckets: list[int] | None = None) -> DataFrame:
-    """Every file landed so far (or in ``buckets`` only), each path once."""
-    try:
-        rows = spark.read.schema(LANDED_SCHEMA).parquet(f"{out}/landed")
-    except AnalysisException:
-        rows = spark.createDataFrame([], LANDED_SCHEMA)
-    if buckets is not None:
-        rows = rows.where(F.col("bucket").isin(buckets))
-    return rows.dropDuplicates(["path"])
+
+def complete_pairs(files: DataFrame) -> DataFrame:
+    """The files of a stream, given out pair by pair as soon as both sides have landed."""
+    known = idx.describe(files.select("path", "content")).where(F.col("shard").isNotNull())
+    return known.select("shard", "side", "path", "content").groupBy("shard").applyInPandasWithState(
+        match_partners, "path string, content binary", WAITING_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
-def decide_batch(out: str):
-    """The foreachBatch function: land the batch's files and ingest the pairs it completes."""
+def ingest_batch(out: str):
+    """The foreachBatch function: hand a batch's pairs to the batch ingest."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        described = idx.describe(batch.select("path", "modification_time", "content"))
-        (described.select("path", "modification_time", "content", F.lit(batch_id).alias("batch"),
-                          _bucket(F.coalesce(F.col("shard"), F.col("path"))).alias("bucket"))
-         .write.mode("append").partitionBy("bucket").parquet(f"{out}/landed"))
-        touched = described.where(F.col("shard").isNotNull()).select("shard").distinct()
-        # At most BUCKETS small integers reach the driver, whatever the batch size.
-        buckets = [r["b"] for r in touched.select(_bucket(F.col("shard")).alias("b")).distinct().collect()]
-        files = (idx.describe(landed(spark, out, buckets)).join(touched, "shard", "left_semi")
-                 .select("path", "content"))
-        pairs = idx.IdxListing(files).audit.where(F.col("status") != "missing_file")
-        ingest.ingest(spark, files, out, pairs=pairs)
+        batch.persist()  # the ingest reads its files more than once
+        try:
+            if not batch.isEmpty():
+                ingest.ingest(batch.sparkSession, batch, out)
+        finally:
+            batch.unpersist()
 
     return run
 
@@ -74,20 +83,28 @@ def decide_batch(out: str):
 def start_ingest(spark: SparkSession, source: str, out: str, checkpoint: str,
                  files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Start ingesting the files at ``source`` into the image table at ``out``."""
-    writer = file_stream(spark, source, files_per_trigger).writeStream.option("checkpointLocation", checkpoint)
+    pairs = complete_pairs(file_stream(spark, source, files_per_trigger))
+    writer = pairs.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.foreachBatch(decide_batch(out)).start()
+    with state_on_disk(spark):
+        return writer.foreachBatch(ingest_batch(out)).start()
 
 
-def pending(spark: SparkSession, out: str) -> DataFrame:
-    """Shards with a landed file whose partner has not landed, reported as ``missing_file``."""
-    audit = idx.IdxListing(landed(spark, out).select("path", "content")).audit
-    open_ = audit.where(F.col("status") == "missing_file").join(
-        ingest.decided(spark, out).select("shard"), "shard", "left_anti")
-    return open_.select("shard", "split", F.lit("missing_file").alias("status"))
-
-
-def quarantine(spark: SparkSession, out: str) -> DataFrame:
-    """Invalid decided pairs and still-pending shards, with their status."""
-    return ingest.quarantine(spark, out).unionByName(pending(spark, out))
+def pending(spark: SparkSession, out: str, checkpoint: str) -> DataFrame:
+    """Shards with a file that still waits for its partner, read from the stream's state: ``missing_file``."""
+    try:
+        waiting = spark.read.format("statestore").load(checkpoint).select(F.col("key.shard").alias("shard"))
+    except PySparkException as error:
+        if error.getCondition() != "STDS_COMMITTED_BATCH_UNAVAILABLE":  # no batch has run yet
+            raise
+        waiting = spark.createDataFrame([], "shard string")
+    split = F.substring_index(F.substring_index("shard", "/", -1), "-", 1)
+    undecided = waiting.join(ingest.decided(spark, out).select("shard"), "shard", "left_anti")
+    return undecided.select("shard", split.alias("split"), F.lit("missing_file").alias("status"))
+
+
+def report_pending(spark: SparkSession, out: str, checkpoint: str) -> None:
+    """Write the pending shards beside the table, where :func:`ingest.quarantine` lists them, and log their number."""
+    pending(spark, out, checkpoint).write.mode("overwrite").parquet(f"{out}/pending")
+    log.warning("%s shards still miss a file", spark.read.parquet(f"{out}/pending").count())

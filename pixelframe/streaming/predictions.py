@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pixelframe.operators import metrics
 from pixelframe.sources.tables import stream_path
+from pixelframe.streaming.state import state_on_disk
 
 # Rows may be logged this long after they were scored and still count in their window.
 LATENESS = "5 days"
@@ -62,7 +63,8 @@ def start_accuracy_windows(spark: SparkSession, source: str, out: str, checkpoin
     writer = query.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.foreachBatch(_overwrite(out)).start()
+    with state_on_disk(spark):
+        return writer.foreachBatch(_overwrite(out)).start()
 
 
 def read_accuracy_windows(spark: SparkSession, out: str) -> DataFrame:
@@ -95,7 +97,8 @@ def start_confusion_matrix(spark: SparkSession, source: str, out: str, checkpoin
     writer = query.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.foreachBatch(_overwrite(out)).start()
+    with state_on_disk(spark):
+        return writer.foreachBatch(_overwrite(out)).start()
 
 
 def read_confusion_matrix(spark: SparkSession, out: str, classes=metrics.DIGITS) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pixelframe.functions import pixels as px
 from pixelframe.operators import classifier as clf
 from pixelframe.sources.tables import stream_path
+from pixelframe.streaming.state import state_on_disk
 
 IMAGE_SCHEMA = ("shard string, image_id bigint, split string, label int, height int, width int, "
                 "pixels array<int>, captured_at timestamp, ingested_at timestamp")
@@ -51,7 +52,8 @@ def start_scoring(spark: SparkSession, source: str, model: dict, out: str, check
               .option("path", out).option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with state_on_disk(spark):
+        return writer.start()
 
 
 def read_predictions(spark: SparkSession, out: str) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import io
+
 import numpy as np
 import pytest
 
 from pixelframe.plans import idx_jobs
 from pixelframe.sources import idx
+from pixelframe.sources.idx_folder import InvalidPairError
 from tests.idx_files import decode_pair, gz, images_file, labels_file, listing
 
 ROOT = "/landing/idx/site/day=001"
@@ -151,10 +154,33 @@ def test_chunks_split_large_files(spark, monkeypatch):
     assert got == [(k, k, [int(x) for x in imgs[k]]) for k in range(10)]
 
 
-def test_read_split_fails_naming_the_pair(spark, files):
-    with pytest.raises(idx_jobs.InvalidPairError, match="drop-"):
-        idx_jobs.read_split(spark, listing(spark, files), ROOT + "/", "train")
-    t10k = {p: b for p, b in files.items() if "drop-1/" in p}
-    rows = idx_jobs.read_split(spark, listing(spark, t10k), ROOT + "/", "t10k").collect()
-    assert len(rows) == 3 and {r["split"] for r in rows} == {"t10k"}
-    assert idx_jobs.read_split(spark, listing(spark, t10k), "/elsewhere/", "t10k").count() == 0
+def _table(spark, tmp_path, files):
+    listing(spark, files).write.parquet(f"{tmp_path}/idx_files.parquet")
+    return str(tmp_path)
+
+
+def test_split_gives_the_valid_pairs_and_reports_the_others(spark, files, tmp_path, caplog):
+    folder = _table(spark, tmp_path, files)
+    with caplog.at_level("WARNING", "pixelframe"):
+        rows = idx_jobs.dataset_split_scan(spark, folder, ROOT + "/").collect()
+    assert {(r["shard"], r["split"]) for r in rows} == {(f"{ROOT}/drop-0/train", "train")} and len(rows) == 5
+    reported = {r.args for r in caplog.records}
+    assert reported == {(f"{ROOT}/{k}", v) for k, v in EXPECTED_STATUS.items() if v != "ok" and k.endswith("train")}
+    with pytest.raises(InvalidPairError, match="drop-10/t10k is invalid: short_header"):
+        idx_jobs.dataset_split_scan(spark, folder, ROOT + "/", "t10k", strict=True)
+    with pytest.raises(InvalidPairError, match="drop-4/train is invalid: bad_length"):
+        idx_jobs.dataset_split_scan(spark, folder, ROOT + "/drop-4/")
+    nothing = idx_jobs.dataset_split_scan(spark, folder, "/elsewhere/", strict=True)
+    assert nothing.collect() == [] and "split" in nothing.columns
+
+
+def test_gzip_files_are_inflated_in_parts(monkeypatch):
+    """Records are cut while a file is inflated, and a limit spares the rest of it."""
+    images = gz(images_file(np.zeros((5_000, 28 * 28), "uint8"), 28, 28))
+    whole = idx.at_first_record(io.BytesIO(images), 16)
+    next(idx.read_records("s", 0, 5_000, 28, 28, None, whole))
+    assert whole.tell() <= 16 + 4096 * 784
+    assert idx.measure(io.BytesIO(images)) == (images_file([], 28, 28, count=5_000), 16 + 5_000 * 784, True)
+    assert idx.measure(io.BytesIO(images[:-9])) == (None, None, False)
+    two = b"".join(gz(part) for part in (labels_file([1, 2, 3])[:5], labels_file([1, 2, 3])[5:]))
+    assert idx.measure(io.BytesIO(two)) == (labels_file([1, 2, 3]), 11, True)

@@ -9,8 +9,7 @@ from idx_files import images_file, labels_file, listing
 from pixelframe.functions import geometry as geo
 from pixelframe.operators import classifier as clf
 from pixelframe.operators import warps
-from pixelframe.plans import idx_jobs
-from pixelframe.sources import idx, ingest
+from pixelframe.sources import idx, idx_folder, ingest
 
 PAIR = "/landing/idx/a/day=001/drop-1/train"
 
@@ -41,10 +40,10 @@ def test_a_large_pair_is_decoded_by_several_tasks(spark):
 def test_loads_a_split_from_real_files(spark, tmp_path):
     for name, content in pair_files([5, 6, 7], np.arange(12).reshape(3, 4), 2, 2, "train").items():
         (tmp_path / name).write_bytes(content)
-    rows = idx_jobs.load_idx_split(spark, str(tmp_path), max_records=2).orderBy("image_id").collect()
+    rows = idx_folder.load_idx_folder(spark, str(tmp_path), "train", max_records=2).orderBy("image_id").collect()
     assert [(r.label, r.pixels) for r in rows] == [(5, [0, 1, 2, 3]), (6, [4, 5, 6, 7])]
-    named = [str(p) for p in tmp_path.iterdir()]
-    assert idx_jobs.load_idx_split(spark, *named).count() == 3
+    named = sorted((str(p) for p in tmp_path.iterdir()), reverse=True)
+    assert idx_folder.load_idx_files(spark, *named).count() == 3
 
 
 def test_shrinking_warps_take_the_largest_source(spark):

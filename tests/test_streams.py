@@ -141,5 +141,18 @@ def test_stream_ingest_holds_half_pairs(spark, tmp_path):
     batch_out = str(tmp_path / "batch")
     ingest.ingest(spark, frame, batch_out)
     assert _sorted(ingest.read_table(spark, out)) == _sorted(ingest.read_table(spark, batch_out))
-    report = {r["shard"].split("/")[-2]: r["status"] for r in idx_stream.quarantine(spark, out).collect()}
+    idx_stream.report_pending(spark, out, ckpt)
+    report = {r["shard"].split("/")[-2]: r["status"] for r in ingest.quarantine(spark, out).collect()}
     assert report == {"drop-2": "count_mismatch", "drop-3": "missing_file"}
+    # Decided files have left the state; only the half pair is carried on, and its partner completes it.
+    state = spark.read.format("statestore").load(ckpt).select("key.shard").collect()
+    assert [r.shard.split("/")[-2] for r in state] == ["drop-3"]
+    partner = {"/landing/idx/site/day=002/drop-3/train-images-idx3-ubyte": images_file([[1, 2, 3, 4]], 2, 2)}
+    listing(spark, partner).write.parquet(f"{src}/late")
+    idx_stream.start_ingest(spark, f"{src}/*", out, ckpt).awaitTermination()
+    assert ingest.read_table(spark, out).where("shard like '%drop-3%'").count() == 1
+    assert idx_stream.pending(spark, out, ckpt).count() == 0
+
+
+def test_pending_before_any_batch(spark, tmp_path):
+    assert idx_stream.pending(spark, str(tmp_path / "out"), str(tmp_path / "checkpoint")).count() == 0
