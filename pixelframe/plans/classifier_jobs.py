@@ -51,8 +51,9 @@ def feature_rows(spark: SparkSession, folder: str, split: str | None = None, hei
     return ops.to_features(ops.distinct_images(rows))
 
 
-def digit_images(spark: SparkSession, folder: str, split: str | None, height: int, width: int) -> DataFrame:
-    """Distinct images of one size with a digit label 0 to 9 and a full pixel array."""
+def digit_images(spark: SparkSession, folder: str, split: str | None, height: int | None,
+                 width: int | None) -> DataFrame:
+    """Distinct images of one size, or of all sizes, with a digit label 0 to 9 and a full pixel array."""
     rows = images(spark, folder).where(F.col("label").between(0, 9))
     if split is not None:
         rows = rows.where(F.col("split") == split)
