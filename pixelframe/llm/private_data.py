@@ -3,15 +3,17 @@
 Patterns find e-mail addresses, IP addresses, card numbers and phone numbers. People also repeat such data in
 another form: a phone number without its country code, a card number with other separators, an address's name
 alone. So every other token that resembles personal data becomes a node of a graph. Neighbouring tokens share a
-potential, as in a linear chain, and so do a token and the pattern's finding that it equals or resembles, however far
-apart. Loopy message passing spreads the certainty of the patterns' findings along these links.
+potential, as in a linear chain, and so do tokens that equal or resemble each other, however far apart. The potentials
+are learned. Loopy message passing spreads the certainty of the patterns' findings along these links.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from bisect import bisect_left
 from collections.abc import Callable
+from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
@@ -36,11 +38,11 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: Tokens that may be personal data in another form: long digit groups and joined names.
 _CANDIDATE = re.compile(r"\(?[0-9](?:[ ().-]{0,2}[0-9]){5,}|(?<![A-Za-z0-9])[A-Za-z][A-Za-z0-9]*(?:[._+-][A-Za-z0-9]+)+")
 
-#: Potentials of the field, as logs. A candidate is other text unless its surroundings say otherwise.
-NODE = -2.5
-NEIGHBOUR = 0.5  # directly neighbouring tokens of one label
-SKIP = 6.0  # equal or similar tokens of one label
 ROUNDS = 10
+NEIGHBOUR = 0.5  # potential of directly neighbouring tokens with one label
+
+#: How two tokens can resemble each other, from the strongest to the weakest.
+SAME, TAIL, ENDING, NONE = range(4)
 
 
 def luhn(digits: str) -> bool:
@@ -83,61 +85,105 @@ def pattern_spans(text: str) -> list[list[tuple[int, int]]]:
     return [_emails(text), ips, cards, phones]
 
 
-def _keys(kind: int | None, value: str) -> list[tuple[str, str]]:
-    """What makes two tokens similar: all digits or the last seven, and the name before an ``@``."""
-    if kind == 0:
-        return [("name", value.partition("@")[0].lower())]
-    digits = _digits(value)
-    if kind is None and not value.lstrip("(")[:1].isdigit():
-        return [("name", value.lower())]
-    return [("digits", digits), ("ending", digits[-7:])] if len(digits) >= 7 else [("digits", digits)]
+def _identity(kind: int | None, value: str) -> str:
+    """What a token says whatever its form: its digits, or the name before an ``@``."""
+    if kind == 0 or kind is None and not value.lstrip("(")[:1].isdigit():
+        return value.partition("@")[0].lower()
+    return _digits(value)
+
+
+def _keys(identity: str) -> set[str]:
+    """Tokens that share one of these may be similar."""
+    return {identity, identity[-7:]} if identity[:1].isdigit() and len(identity) >= 7 else {identity}
+
+
+def similarity(a: str, b: str) -> int:
+    """How two identities resemble each other: equal, one the tail of the other, or only the last seven digits equal."""
+    if a == b:
+        return SAME
+    if not (a[:1].isdigit() and b[:1].isdigit() and min(len(a), len(b)) >= 7 and a[-7:] == b[-7:]):
+        return NONE
+    # A number without its country code or with a dialling prefix; longer ones are other numbers that end alike.
+    return TAIL if (a.endswith(b) or b.endswith(a)) and abs(len(a) - len(b)) <= 4 else ENDING
+
+
+@lru_cache
+def potentials(examples: int = 2000, seed: int = 1) -> tuple[float, tuple[float, ...]]:
+    """The field's learned potentials: of a token being personal data, and of one label for two similar tokens.
+
+    They are learned from phone and card numbers that are drawn at random and written as people repeat them, among other
+    numbers, some of which end like them by chance. The features of an example exclude each other, so the likelihood is
+    highest at the logs of the observed odds.
+    """
+    draw = random.Random(seed)
+    number = lambda least, most: "".join(draw.choices("0123456789", k=draw.randint(least, most)))
+    counts = np.full((4, 2), 0.5)
+    for _ in range(examples):
+        national, code = number(8, 10), str(draw.randint(1, 999))
+        finding = draw.choice([code + national, number(13, 19)])
+        repeated = draw.choice([finding, finding[len(code):], "00" + finding])
+        for other, is_data in ((repeated, 1), (number(6, 20), 0), (number(1, 12) + finding[-7:], 0)):
+            counts[similarity(finding, other), is_data] += 1
+    odds = np.log(counts[:, 1] / counts[:, 0])
+    return float(odds[NONE]), tuple((odds - odds[NONE]).tolist())
 
 
 def mention_spans(text: str, found: list[list[tuple[int, int]]]) -> list[list[tuple[int, int]]]:
     """For each kind, further spans that the field labels as mentions of it.
 
-    Nodes are the patterns' findings, whose labels are fixed, and candidate tokens outside them. Each candidate is
-    linked to one finding that it resembles, so every mention counts on its own however many there are, and a token
-    repeated very often costs no more than its number.
+    Nodes are the patterns' findings, whose labels are fixed, and candidate tokens outside them. A candidate is linked to
+    the finding that it resembles most, and to the similar candidate before it, so a token repeated very often costs no
+    more than its number, and a form that resembles no finding can still be recognised by a form between the two.
     """
     taken = sorted((start, end, kind) for kind, spans in enumerate(found) for start, end in spans)
     if not taken:
         return [[], [], [], []]
     starts = [span[0] for span in taken]
     reach = [0, *accumulate((span[1] for span in taken), max)]  # the furthest end of the first findings
-    wanted = {key for start, end, kind in taken for key in _keys(kind, text[start:end])}
+    findings: dict[str, dict[str, int]] = {}  # by key the identities of findings, and a finding for each
+    identities = [_identity(kind, text[start:end]) for start, end, kind in taken]
+    for i, identity in enumerate(identities):
+        for key in _keys(identity):
+            findings.setdefault(key, {}).setdefault(identity, i)
     nodes: list[tuple[int, int, int | None]] = list(taken)
     for match in _CANDIDATE.finditer(text):
         start, end = match.span()
         if reach[bisect_left(starts, end)] <= start:
-            if not wanted.isdisjoint(_keys(None, match[0])):
+            identity = _identity(None, match[0])
+            if not findings.keys().isdisjoint(_keys(identity)):
                 nodes.append((start, end, None))
+                identities.append(identity)
     if len(nodes) == len(taken):
         return [[], [], [], []]
-    nodes.sort(key=lambda node: node[:2])
 
+    alone, alike = potentials()
     labels = len(KINDS) + 1  # the last label is other text
     local = np.zeros((len(nodes), labels))
     edges: dict[tuple[int, int], float] = {}
-    keys = [_keys(kind, text[start:end]) for start, end, kind in nodes]
-    # By key the last finding before a candidate, or else the first one after it.
-    findings: dict[tuple[str, str], int] = {}
+    closest: dict[str, tuple[int, int | None]] = {}  # how each identity resembles its closest finding
+    before: dict[str, int] = {}  # by key the last candidate
     for i, (_, _, kind) in enumerate(nodes):
         if kind is not None:
-            for key in keys[i]:
-                findings.setdefault(key, i)
-    for i, (start, _, kind) in enumerate(nodes):
-        if i and start - nodes[i - 1][1] <= 1:
-            edges[i - 1, i] = edges.get((i - 1, i), 0.0) + NEIGHBOUR
-        if kind is None:
-            local[i, :-1] = NODE
-            link = next(findings[key] for key in keys[i] if key in findings)
-            ends = min(i, link), max(i, link)
-            edges[ends] = edges.get(ends, 0.0) + SKIP
-        else:
             local[i] = -np.inf
             local[i, kind] = 0
-            findings.update(dict.fromkeys(keys[i], i))
+            continue
+        local[i, :-1] = alone
+        identity, links = identities[i], {}
+        if identity not in closest:
+            near = {j: similarity(identity, other) for key in _keys(identity) for other, j in findings.get(key, {}).items()}
+            closest[identity] = min((how, j) for j, how in near.items())
+        links[closest[identity][1]] = closest[identity][0]
+        for key in _keys(identity):
+            if key in before:
+                links[before[key]] = similarity(identity, identities[before[key]])
+            before[key] = i
+        for j, how in links.items():
+            edges[j, i] = alike[how]
+    order = sorted(range(len(nodes)), key=lambda i: nodes[i][:2])
+    for i, j in zip(order, order[1:]):
+        if nodes[j][0] - nodes[i][1] <= 1 and (nodes[i][2] is None or nodes[j][2] is None):
+            ends = min(i, j), max(i, j)
+            edges[ends] = edges.get(ends, 0.0) + NEIGHBOUR
     beliefs = _pass_messages(local, edges)
     added: list[list[tuple[int, int]]] = [[], [], [], []]
     for (start, end, kind), label in zip(nodes, beliefs.argmax(1)):
@@ -147,13 +193,14 @@ def mention_spans(text: str, found: list[list[tuple[int, int]]]) -> list[list[tu
 
 
 def _pass_messages(local: np.ndarray, edges: dict[tuple[int, int], float]) -> np.ndarray:
-    """Label beliefs after loopy max-sum message passing; an edge rewards its ends for having one label."""
+    """Label beliefs after loopy max-sum message passing; an edge rewards its ends for being one kind of data."""
     if not edges:
         return local
     ends = np.array(list(edges))
     source, target = np.concatenate([ends, ends[:, ::-1]]).T
     reverse = np.roll(np.arange(len(source)), len(ends))
-    reward = np.tile(list(edges.values()), 2)[:, None]
+    # That both are other text says nothing, so the last label has no reward.
+    reward = np.outer(np.tile(list(edges.values()), 2), np.arange(local.shape[1]) < len(KINDS))
     messages = np.zeros((len(source), local.shape[1]))
     for _ in range(ROUNDS):
         beliefs = local.copy()

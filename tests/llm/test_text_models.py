@@ -147,3 +147,22 @@ def test_base_spans_equal_the_plain_patterns(text):
              (r"\+[0-9][\x20().0-9-]+[0-9]", lambda t: 9 <= len(number(t)) <= 15)]
     assert private_data.pattern_spans(text) == [
         [m.span() for m in re.finditer(pattern, text) if passes(m[0])] for pattern, passes in plain]
+
+
+def test_the_field_decides_what_a_lookup_would_get_wrong():
+    # All contact data here is made up for the test.
+    phone = "+1 (229) 555-4838"
+    kinds = lambda text: {text[s["start"]:s["end"]]: s["kind"] for s in private_data.find_private_data(text)}
+    # An order number that only ends like the phone number is no mention, although its last digits lead there.
+    assert kinds(f"{phone}; order 99887766 5554838") == {phone: "phone"}
+    # The same digits behind a long dialling code resemble the finding too little, but a form in between links them.
+    far = "0111 0012295554838"
+    assert kinds(f"{phone}; dial {far}") == {phone: "phone"}
+    assert kinds(f"{phone}; 0012295554838; dial {far}") == {
+        phone: "phone", "0012295554838": "phone_mention", far: "phone_mention"}
+
+
+def test_likely_potentials():
+    alone, alike = private_data.potentials()
+    assert alone < 0 and alone + alike[private_data.SAME] > 0 and alone + alike[private_data.TAIL] > 0
+    assert alone + alike[private_data.ENDING] < 0 == alike[private_data.NONE]
