@@ -61,7 +61,7 @@ class PieceEncoder:
     ENTRY = 300
     STEP = 20_000
 
-    def __init__(self, encode_pieces: Callable[[list[str]], list[list[int]]], most_bytes: int = 80 << 20):
+    def __init__(self, encode_pieces: Callable[[list[str]], list[list[int]]], most_bytes: int = 40 << 20):
         self.encode_pieces = encode_pieces
         self.most_bytes = most_bytes
         self.recent: dict[str, bytes] = {}
@@ -131,7 +131,7 @@ class PieceEncoder:
         return pa.concat_arrays(found).take(pa.array(np.argsort(order)))
 
 
-def slices(batch: pa.Array | pa.RecordBatch, values: pa.Array, most_bytes: int = 8 << 20) -> Iterator:
+def slices(batch: pa.Array | pa.RecordBatch, values: pa.Array, most_bytes: int = 4 << 20) -> Iterator:
     """A batch in parts whose ``values`` take about ``most_bytes`` at most, so that what is made from them stays small.
 
     A longer value is a part of its own, and an empty batch is one part. Free memory goes back to the system after each
