@@ -115,6 +115,28 @@ def label_distribution(images: DataFrame) -> DataFrame:
     return counts.withColumn("share", (F.col("images") / total).cast("double"))
 
 
+def label_drift(images: DataFrame, threshold: float = 0.2) -> DataFrame:
+    """Per shard the distance between its label distribution and the training split's, and whether it is too large.
+
+    The distance is half the sum of absolute differences of the labels' shares, so it lies between 0 and 1. Images are
+    counted per shard and label first, which leaves little for the join.
+    """
+    counts = distinct_images(images.select(*KEY, "split", "label")).groupBy("shard", "split", "label").agg(
+        F.count(F.lit(1)).alias("n"))
+    known = counts.where(F.col("label").isNotNull())
+    train = known.where(F.col("split") == "train").groupBy("label").agg(F.sum("n").alias("train_n"))
+    total = train.agg(F.sum("train_n")).first()[0]
+    own = counts.groupBy("shard").agg(
+        F.coalesce(F.sum(F.when(F.col("label").isNotNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("images"))
+    share = F.coalesce(F.col("train_n"), F.lit(0)) / F.lit(total).cast("double")
+    # Labels that a shard lacks differ by their whole training share, so all shares sum to 1 less those it has.
+    apart = known.join(train, "label", "left").join(own, "shard").groupBy("shard").agg(
+        F.sum(F.abs(F.col("n") / F.col("images") - share) - share).alias("apart"))
+    distance = F.when(F.col("apart").isNotNull(), F.greatest((F.col("apart") + 1) / 2, F.lit(0.0)))
+    return own.join(apart, "shard", "left").select(
+        "shard", "images", distance.alias("distance")).withColumn("drifted", F.col("distance") > threshold)
+
+
 def shard_profile(images: DataFrame) -> DataFrame:
     """Per shard: shape, distinct images, all rows, unlabelled and bad-pixel images, arrival span.
 

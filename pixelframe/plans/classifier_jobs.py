@@ -329,6 +329,30 @@ def compare_models(spark: SparkSession, folder: str) -> DataFrame:
         F.col("accuracy").desc_nulls_last(), "model_id")
 
 
+def shadow_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    """How each stored candidate would have done on the logged cases of every deployed model.
+
+    A case is a labelled prediction whose image has the candidate's size. Counts tell which of the two was right. Images
+    are scored before the join, so only predictions are shuffled.
+    """
+    models = all_models(spark, folder)
+    rows = images(spark, folder).where(F.col("pixels").isNotNull() & px.has_shape())
+    scored = clf.score_models(rows, models).dropDuplicates(["model_id", *ops.KEY]).select(
+        F.col("model_id").alias("candidate_id"), *ops.KEY, F.col("label_prediction").alias("candidate"))
+    log_ = metrics.dedupe_log(read_table(spark, folder, "predictions").select(
+        "prediction_id", "model_id", *ops.KEY, "label", "label_prediction"))
+    deployed, candidate = F.col("label_prediction") == F.col("label"), F.col("candidate") == F.col("label")
+    deployed = F.coalesce(deployed, F.lit(False))
+    outcomes = {"both_right": deployed & candidate, "only_deployed_right": deployed & ~candidate,
+                "only_candidate_right": ~deployed & candidate, "both_wrong": ~deployed & ~candidate}
+    counts = log_.where(F.col("label").isNotNull()).join(scored, ops.KEY).groupBy("model_id", "candidate_id").agg(
+        F.count(F.lit(1)).alias("cases"), *(F.count_if(found).alias(name) for name, found in outcomes.items()))
+    candidates = F.array(*(F.lit(m["model_id"]) for m in models)).cast("array<string>")
+    pairs = read_table(spark, folder, "predictions").select("model_id").distinct().select(
+        "model_id", F.explode(candidates).alias("candidate_id"))
+    return pairs.join(counts, ["model_id", "candidate_id"], "left").fillna(0, ["cases", *outcomes])
+
+
 def robustness_by_warp(spark: SparkSession, folder: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
     """A stored model's t10k accuracy on the unwarped images and under each valid warp recipe."""
     model = stored_model(spark, folder, model_id)

@@ -86,6 +86,11 @@ def label_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return ops.label_distribution(images(spark, folder))
 
 
+def shard_drift(spark: SparkSession, folder: str, threshold: float = 0.2) -> DataFrame:
+    """Per shard how far its label distribution lies from the training split's, to flag sources whose labels drift."""
+    return ops.label_drift(images(spark, folder), threshold)
+
+
 def shard_profile(spark: SparkSession, folder: str) -> DataFrame:
     """One summary row per shard: shape, size, replays, unusable rows and arrival span."""
     cols = ["shard", "image_id", "split", "label", "height", "width", "pixels", "captured_at", "ingested_at"]

@@ -107,3 +107,22 @@ def test_robustness_by_warp_scores_every_recipe(spark, tmp_path):
     assert got == want
     assert all(r["accuracy"] == pytest.approx(100.0 * r["correct"] / 12)
                for r in cj.robustness_by_warp(spark, folder).collect())
+
+
+def test_candidates_are_judged_on_logged_cases(spark, small):
+    """Counts from the stored tables against a plain loop over the log and the batch scores."""
+    scores = {}
+    for r in cj.batch_score_images(spark, small).collect():
+        scores.setdefault((r.shard, r.image_id), {})[r.model_id] = r.label_prediction
+    log = {r.prediction_id: r for r in spark.read.parquet(f"{small}/predictions.parquet").collect()}
+    want = {}
+    for r in log.values():
+        for candidate, found in scores.get((r.shard, r.image_id), {}).items() if r.label is not None else ():
+            counts = want.setdefault((r.model_id, candidate), [0] * 4)
+            counts[2 * (r.label_prediction != r.label) + (found != r.label)] += 1
+    got = {(r.model_id, r.candidate_id): r for r in cj.shadow_evaluation(spark, small).collect()}
+    assert len(got) == len({r.model_id for r in log.values()}) * 4 and want.keys() <= got.keys()
+    for key, r in got.items():
+        counts = want.get(key, [0] * 4)
+        assert [r.both_right, r.only_deployed_right, r.only_candidate_right, r.both_wrong] == counts
+        assert r.cases == sum(counts)
