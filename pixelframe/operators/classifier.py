@@ -303,7 +303,7 @@ def fit_classifier(train: DataFrame, k: int = DEFAULT_K, hidden: int | None = No
     The indexer comes first because the output layer needs the number of labels. The training rows are
     cached for the passes PCA and L-BFGS make over them. Training runs over ``partitions``, by default a number that
     grows with the rows. Returns ``(pipeline, info)`` where ``info``
-    holds the layers, the iteration count and the explained variance.
+    holds the layers, the iteration count, the explained variance and the number of training rows.
     """
     train = train.select(F.col(label).cast("string").alias("label"), F.col(features).alias("features"))
     train = train.where(F.col("label").isNotNull()).persist()
@@ -314,12 +314,14 @@ def fit_classifier(train: DataFrame, k: int = DEFAULT_K, hidden: int | None = No
         projection = Projection(k=k, pc=[float(x) for x in pc.reshape(-1)])
         layers = [k, hidden or 2 * k, len(labels)]
         projected = projection.transform(lookup.transform(train)).select("principal_features", "label_index")
-        weights, iterations = fit_projected(projected, layers, train.count(), seed, block_size, max_iter, tol, partitions)
+        rows = train.count()
+        weights, iterations = fit_projected(projected, layers, rows, seed, block_size, max_iter, tol, partitions)
     finally:
         train.unpersist()
     pipeline = PipelineModel(stages=[lookup, projection, Network(layers=layers, weights=weights),
                                      LabelDecode(labels=labels)])
-    return pipeline, {"labels": labels, "layers": layers, "iterations": iterations, "explained": explained}
+    return pipeline, {"labels": labels, "layers": layers, "iterations": iterations, "explained": explained,
+                      "rows": rows}
 
 
 def save(pipeline: PipelineModel, path: str) -> str:
@@ -359,6 +361,14 @@ def model_pipeline(model: dict, features: str = "features") -> PipelineModel:
     return assemble(model["labels"], model["k"], model["pc"], model["layers"], model["weights"], features)
 
 
+def as_stored(pipeline: PipelineModel, model_id: str | None, height: int, width: int) -> dict:
+    """The parameters of a fitted pipeline as in a row of the models table, for :func:`score_models`."""
+    lookup, projection, network, _ = pipeline.stages
+    return {"model_id": model_id, "height": height, "width": width, "k": projection.getOrDefault("k"),
+            "labels": lookup.getOrDefault("labels"), "pc": projection.getOrDefault("pc"),
+            "layers": network.getOrDefault("layers"), "weights": network.getOrDefault("weights")}
+
+
 def score_models(images: DataFrame, models: Sequence[dict], keep: Sequence[str] = ("shard", "image_id")) -> DataFrame:
     """Score every image with every model of its height and width.
 

@@ -1,4 +1,4 @@
-"""Training jobs that fit several classifiers: a search for the number of components, and a model for each image size.
+"""Training jobs beyond a single fit: searches, a model for each image size, promotion and a report of all runs.
 
 The fits of one job run at the same time over one cached table. A single fit of this small network leaves most of a
 cluster idle, so Spark shares the executors among them.
@@ -7,9 +7,11 @@ cluster idle, so Spark shares the executors among them.
 from __future__ import annotations
 
 import logging
+import time
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timezone
 from functools import reduce
 
 import numpy as np
@@ -21,8 +23,10 @@ from pixelframe.functions import pixels as px
 from pixelframe.operators import classifier as clf
 from pixelframe.operators import images as ops
 from pixelframe.operators.fold_components import components_without, fold_sums
-from pixelframe.plans.classifier_jobs import digit_images, predict_held_out
+from pixelframe.plans.classifier_jobs import all_models, digit_images, feature_rows, predict_held_out
 from pixelframe.session import fresh_dir, timed
+from pixelframe.sources.ledger import add_record, read_records
+from pixelframe.sources.model_register import promote
 from pixelframe.sources.tables import read_table
 
 log = logging.getLogger("pixelframe")
@@ -48,11 +52,15 @@ def percent(correct: int, images: int) -> float | None:
     return 100.0 * correct / images if images else None
 
 
+def test_rows(spark: SparkSession, folder: str, height: int = 28, width: int = 28) -> DataFrame:
+    """The usable images of the fixed test set; replayed rows are still there."""
+    rows = read_table(spark, folder, "t10k_images").where(F.col("label").between(0, 9))
+    return ops.usable(rows, height, width).select(*ops.KEY, "label", "height", "width", "pixels")
+
+
 def test_images(spark: SparkSession, folder: str, height: int = 28, width: int = 28) -> DataFrame:
     """The usable images of the fixed test set: label text and features, once each."""
-    rows = read_table(spark, folder, "t10k_images").where(F.col("label").between(0, 9))
-    rows = ops.usable(rows, height, width).select(*ops.KEY, "label", "pixels")
-    return ops.to_features(ops.distinct_images(rows))
+    return ops.to_features(ops.distinct_images(test_rows(spark, folder, height, width)))
 
 
 def tune_classifier(spark: SparkSession, folder: str, ks: Sequence[int] = (16, 32, 64), folds: int = 3,
@@ -130,9 +138,7 @@ def train_each_size(spark: SparkSession, folder: str, k: int = clf.DEFAULT_K, ou
         pipeline, _ = clf.fit_classifier(ops.to_features(own.where(~held)), min(k, size.height * size.width))
         name = f"{size.height}x{size.width}"
         clf.save(pipeline, f"{out}/{name}")
-        model = {"model_id": name, "height": size.height, "width": size.width, "k": min(k, size.height * size.width),
-                 "labels": pipeline.stages[0].getOrDefault("labels"), "pc": pipeline.stages[1].getOrDefault("pc"),
-                 "layers": pipeline.stages[2].getOrDefault("layers"), "weights": pipeline.stages[2].getOrDefault("weights")}
+        model = clf.as_stored(pipeline, name, size.height, size.width)
         scored = clf.score_models(test, [model], keep=columns).select(*columns, "label_prediction")
         found = scored.agg(F.count("*").alias("n"), F.count_if(F.col("label") == F.col("label_prediction")).alias("right"))
         right = found.first()
@@ -143,3 +149,57 @@ def train_each_size(spark: SparkSession, folder: str, k: int = clf.DEFAULT_K, ou
         scored = side_by_side(spark, trained, sizes)
     empty = rows.where("false").select(*ops.KEY, "height", "width", "label", F.lit("").alias("label_prediction"))
     return reduce(DataFrame.unionByName, scored, empty)
+
+
+def retrain_and_promote(spark: SparkSession, folder: str, register: str | None = None) -> DataFrame:
+    """Train a new 28x28 classifier, compare it with all stored ones on the fixed test set, and promote the best.
+
+    The best becomes the current model of ``register`` (a new one by default); see
+    :func:`pixelframe.sources.model_register.current_model`. On ties a stored model goes before the new one, whose id is
+    null. Without test images the current model stays. Training images of fewer than two labels give a new model no chance:
+    none is trained, and it counts as right nowhere.
+    """
+    register = register or fresh_dir(spark, "model-register")
+    stored = [m for m in all_models(spark, folder) if (m["height"], m["width"]) == (28, 28)]
+    train = feature_rows(spark, folder, "train")
+    contenders = list(stored)
+    if train.select("label").distinct().count() > 1:
+        with timed("retraining"):
+            contenders.append(clf.as_stored(clf.fit_classifier(train)[0], None, 28, 28))
+    test = test_rows(spark, folder)
+    images = test.select(*ops.KEY).distinct().count()
+    right = {}
+    if contenders:
+        scored = clf.score_models(test, contenders, keep=(*ops.KEY, "label")).dropDuplicates(["model_id", *ops.KEY])
+        right = dict(scored.where(F.col("label").cast("string") == F.col("label_prediction"))
+                     .groupBy("model_id").count().collect())
+    best = max(contenders, key=lambda m: right.get(m["model_id"], 0), default=None) if images else None
+    if best:
+        number = promote(spark, register, clf.model_pipeline(best), best["model_id"])
+        log.info("promotion %s in %s: %s", number, register, best["model_id"] or "the new model")
+    rows = [(name, images, right.get(name, 0), percent(right.get(name, 0), images), best is not None and best["model_id"] == name)
+            for name in [*(m["model_id"] for m in stored), None]]
+    return spark.createDataFrame(rows, "model_id string, images bigint, correct bigint, accuracy double, promoted boolean")
+
+
+RUN_COLUMNS = ("run_id bigint, started_at timestamp, fit_seconds double, iterations int, train_images bigint, "
+               "test_images bigint, explained_variance double, accuracy double")
+
+
+def train_eval_report(spark: SparkSession, folder: str, report: str | None = None) -> DataFrame:
+    """Train the 28x28 classifier, measure it on the fixed test set, and add the run to ``report``, which is returned.
+
+    ``report`` is a folder, by default a new one. Runs may overlap: each gets a number of its own, and rows of earlier runs
+    never change.
+    """
+    report = report or fresh_dir(spark, "training-report")
+    started, clock = datetime.now(timezone.utc), time.perf_counter()
+    pipeline, info = clf.fit_classifier(feature_rows(spark, folder, "train"))
+    seconds = time.perf_counter() - clock
+    tested = predict_held_out(pipeline, test_images(spark, folder)).agg(
+        F.count("*").alias("n"), F.count_if(F.col("label") == F.col("label_prediction")).alias("right")).first()
+    add_record(spark, report, lambda number: {
+        "run_id": number, "started_at": started.isoformat(), "fit_seconds": seconds, "iterations": info["iterations"],
+        "train_images": info["rows"], "test_images": tested.n, "explained_variance": float(sum(info["explained"])),
+        "accuracy": percent(tested.right, tested.n)})
+    return read_records(spark, report, RUN_COLUMNS)

@@ -11,6 +11,7 @@ import pytest
 from pixelframe.operators import classifier as clf
 from pixelframe.operators import fold_components as fc
 from pixelframe.plans import training_jobs as jobs
+from pixelframe.sources import model_register
 
 SCHEMA = ("shard string, image_id bigint, split string, label int, height int, width int, pixels array<int>, "
           "captured_at timestamp")
@@ -78,3 +79,51 @@ def test_no_images(spark, folder, tmp_path):
         spark.read.parquet(f"{folder}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     assert jobs.tune_classifier(spark, str(tmp_path)).collect() == []
     assert jobs.train_each_size(spark, str(tmp_path)).collect() == []
+
+
+def with_models(spark, folder, tmp_path, models):
+    """A copy of the tables with the given rows as stored models."""
+    for name in ("labelled_images", "t10k_images"):
+        spark.read.parquet(f"{folder}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    spark.createDataFrame(models, "model_id string, height int, width int, k int, labels array<string>, pc array<double>, "
+                                  "layers array<int>, weights array<double>").write.parquet(f"{tmp_path}/models.parquet")
+    return str(tmp_path)
+
+
+def constant(model_id, label, size=28):
+    """A stored model that predicts one label for every image."""
+    return model_id, size, size, 1, [label], [0.0] * size * size, [1, 1], [0.0, 0.0]
+
+
+def test_the_best_model_is_promoted(spark, folder, tmp_path):
+    tables = with_models(spark, folder, tmp_path, [constant("b", "4"), constant("a", "4"), constant("c", "1", 5)])
+    register = f"{tmp_path}/register"
+    rows = {r.model_id: r for r in jobs.retrain_and_promote(spark, tables, register).collect()}
+    fours = spark.read.parquet(f"{tables}/t10k_images.parquet").where("label = 4").count()
+    assert {name: (r.images, r.correct, r.promoted) for name, r in rows.items()} == {
+        "a": (60, fours, False), "b": (60, fours, False), None: (60, 60, True)}
+    assert model_register.current_model(spark, register).stages[0].getOrDefault("labels") == ["1", "4", "8"]
+
+
+def test_ties_and_missing_test_images(spark, folder, tmp_path):
+    one_label = spark.read.parquet(f"{folder}/labelled_images.parquet").where("label = 4")
+    tests = spark.read.parquet(f"{folder}/t10k_images.parquet")
+    tables = with_models(spark, folder, tmp_path, [constant("b", "4"), constant("a", "4")])
+    one_label.write.mode("overwrite").parquet(f"{tables}/labelled_images.parquet")
+    register = f"{tmp_path}/register"
+    rows = jobs.retrain_and_promote(spark, tables, register).collect()
+    assert [(r.model_id, r.promoted) for r in rows] == [("a", True), ("b", False), (None, False)]
+    tests.limit(0).write.mode("overwrite").parquet(f"{tables}/t10k_images.parquet")
+    rows = jobs.retrain_and_promote(spark, tables, register).collect()
+    assert [(r.images, r.accuracy, r.promoted) for r in rows] == [(0, None, False)] * 3
+    assert model_register.current_model(spark, register).stages[0].getOrDefault("labels") == ["4"]
+
+
+def test_the_report_keeps_earlier_runs(spark, folder, tmp_path):
+    first = jobs.train_eval_report(spark, folder, f"{tmp_path}/report").collect()
+    both = jobs.train_eval_report(spark, folder, f"{tmp_path}/report").orderBy("run_id").collect()
+    assert both[:1] == first and [r.run_id for r in both] == [1, 2]
+    for run in both:
+        assert (run.train_images, run.test_images, run.accuracy) == (330, 60, 100.0)
+        assert run.fit_seconds > 0 and 1 <= run.iterations <= 100 and 0 < run.explained_variance <= 1
+        assert abs(run.started_at.timestamp() - dt.datetime.now().timestamp()) < 600
