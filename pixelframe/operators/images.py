@@ -137,6 +137,23 @@ def label_drift(images: DataFrame, threshold: float = 0.2) -> DataFrame:
         "shard", "images", distance.alias("distance")).withColumn("drifted", F.col("distance") > threshold)
 
 
+def repair_labels(images: DataFrame, log: DataFrame) -> DataFrame:
+    """Distinct ``images`` with unusable labels replaced by the true label that ``log(shard, image_id, label)`` gives.
+
+    Digits 0 to 9 are usable, also as text in the log. The columns ``stored_label`` and ``status`` are added. Status is
+    ``kept``; ``repaired``; ``conflict`` where the log holds several digits; or ``missing`` where it holds none. The last two
+    leave the label null.
+    """
+    known = log.where(F.col("label").isin([str(digit) for digit in range(10)])).groupBy(*KEY).agg(
+        F.min("label").alias("_least"), F.max("label").alias("_most"))
+    joined = distinct_images(images).withColumnRenamed("label", "stored_label").join(known, KEY, "left")
+    status = (F.when(F.col("stored_label").between(0, 9), "kept").when(F.col("_least").isNull(), "missing")
+              .when(F.col("_least") == F.col("_most"), "repaired").otherwise("conflict"))
+    label = F.when(F.col("status") == "kept", F.col("stored_label")).when(
+        F.col("status") == "repaired", F.col("_least").cast("int"))
+    return joined.withColumn("status", status).withColumn("label", label).drop("_least", "_most")
+
+
 def shard_profile(images: DataFrame) -> DataFrame:
     """Per shard: shape, distinct images, all rows, unlabelled and bad-pixel images, arrival span.
 

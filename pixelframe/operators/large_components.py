@@ -22,7 +22,7 @@ from pixelframe.operators.classifier import signed_components
 SPARE = 16  # columns beyond the wanted components, which make the iteration converge faster
 PASSES = 12  # the most passes over the images
 STILL = 1e-3  # relative change of the eigenvalues that ends the iteration
-ROWS = 64  # images in one matrix product
+ROWS = 256  # images in one matrix product
 BLOCK = 8192  # pixels whose sums travel in one row
 
 
@@ -35,13 +35,20 @@ class Components:
     total: float
 
 
-def _matrix(values: pa.Array) -> np.ndarray:
-    """Images, as arrays of numbers or as binary values of a byte per pixel, as the rows of a matrix of pixel/255."""
-    if pa.types.is_binary(values.type) or pa.types.is_large_binary(values.type):
-        rows = np.stack([np.frombuffer(v.as_buffer(), "uint8") for v in values])
-    else:
-        rows = values.flatten().to_numpy(zero_copy_only=False).reshape(len(values), -1)
-    return rows.astype("float32") / np.float32(255)
+def _bytes(values: pa.Array) -> np.ndarray:
+    """Images, as arrays of numbers or as binary values of a byte per pixel, as the rows of a matrix of bytes."""
+    if pa.types.is_binary(values.type):
+        return np.stack([np.frombuffer(v.as_buffer(), "uint8") for v in values])
+    return values.flatten().to_numpy().astype("uint8").reshape(len(values), -1)
+
+
+def _scaled(part: np.ndarray) -> np.ndarray:
+    return part.astype("float32") / np.float32(255)
+
+
+def _scores(rows: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """``rows / 255`` times ``vectors``, a block of pixels at a time to save memory."""
+    return sum(_scaled(rows[:, at:at + BLOCK]) @ vectors[at:at + BLOCK] for at in range(0, len(vectors), BLOCK))
 
 
 def _products(images: DataFrame, basis: np.ndarray) -> tuple[int, float, np.ndarray, np.ndarray]:
@@ -60,12 +67,13 @@ def _products(images: DataFrame, basis: np.ndarray) -> tuple[int, float, np.ndar
         count, squares, total = 0, 0.0, np.zeros((pixels, columns + 1))
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS):
-                rows = _matrix(batch.column(0).slice(at, ROWS))
-                scores = np.column_stack([rows @ shared.value, np.ones(len(rows), "float32")])
+                rows = _bytes(batch.column(0).slice(at, ROWS))
+                scores = np.column_stack([_scores(rows, shared.value), np.ones(len(rows), "float32")])
                 count += len(rows)
-                squares += float(np.einsum("ij,ij->i", rows, rows).sum(dtype="float64"))
                 for block in blocks:
-                    total[block:block + BLOCK] += rows[:, block:block + BLOCK].T @ scores
+                    part = _scaled(rows[:, block:block + BLOCK])
+                    squares += float(np.vdot(part, part))
+                    total[block:block + BLOCK] += part.T @ scores
         if count:
             for block in blocks:
                 yield _block(block, count, squares, total[block:block + BLOCK])
@@ -75,20 +83,20 @@ def _products(images: DataFrame, basis: np.ndarray) -> tuple[int, float, np.ndar
         for block, own in groupby(rows, key=lambda row: row[0]):
             count, squares, total = 0, 0.0, 0.0
             for _, n, part, values in own:
-                count, squares, total = count + n, squares + part, total + np.frombuffer(values)
+                count, squares, total = count + n, squares + part, total + np.frombuffer(values, "float32").astype("float64")
             yield _block(block, count, squares, total)
 
     parts = images.select("pixels").coalesce(context.defaultParallelism).mapInArrow(sums, schema)
     found = parts.repartition("block").sortWithinPartitions("block").mapInArrow(added, schema)
     total = np.zeros((pixels, columns + 1))
     for row in found.collect():
-        total[row.block:row.block + BLOCK] = np.frombuffer(row.sums).reshape(-1, columns + 1)
+        total[row.block:row.block + BLOCK] = np.frombuffer(row.sums, "float32").reshape(-1, columns + 1)
     shared.destroy()
     return row.n, row.squares, total[:, -1], total[:, :-1]
 
 
 def _block(block: int, count: int, squares: float, sums: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch([pa.array([block], pa.int32()), pa.array([count]), pa.array([squares]), pa.array([sums.tobytes()])],
+    return pa.record_batch([pa.array([block], pa.int32()), pa.array([count]), pa.array([squares]), pa.array([sums.astype("float32").tobytes()])],
                            names=["block", "n", "squares", "sums"])
 
 
@@ -144,7 +152,7 @@ def project_large(images: DataFrame, path: str, out: str = "principal_features")
         scores: list = [None] * len(values)
         for at in range(0, len(fits), ROWS):
             own = fits[at:at + ROWS]
-            for row, score in zip(own, _matrix(values.take(pa.array(own))) @ shared.value):
+            for row, score in zip(own, _scores(_bytes(values.take(pa.array(own))), shared.value)):
                 scores[row] = score
         return pa.array(scores, pa.list_(pa.float64()))
 

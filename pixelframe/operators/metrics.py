@@ -145,3 +145,33 @@ def top_confusions(scored: DataFrame, n: int = 3, by: Sequence[str] = (), label:
     w = Window.partitionBy(*by).orderBy(F.col("mistakes").desc(), F.col(label).asc(), F.col(prediction).asc())
     ranked = pairs.withColumn("rank", F.row_number().over(w).cast("int"))
     return ranked.where(F.col("rank") <= n).select(*by, "rank", label, prediction, "mistakes")
+
+
+def review_thresholds(scored: DataFrame, target: float = 90.0, steps: int = 200) -> DataFrame:
+    """Per ``model_id`` the lowest confidence from which at least ``target`` percent of its labelled rows are right.
+
+    ``scored`` holds ``model_id, label, label_prediction, probability``; the confidence is the largest usable probability.
+    Rows are counted per confidence first. Running totals then go over ``steps`` ranges of about equally many rows in each
+    model, and within each range, so that no task sorts all rows of a model.
+    """
+    usable = F.filter("probability", lambda p: p.isNotNull() & ~F.isnan(p))
+    rows = scored.select("model_id", F.col("label").isNotNull().alias("known"), correct_flag().cast("long").alias("right"),
+                         F.array_max(usable).alias("confidence"))
+    known = rows.where("known and confidence is not null")
+    marks = [(i + 1) / steps for i in range(steps - 1)]
+    ranges = known.groupBy("model_id").agg(F.percentile_approx("confidence", marks).alias("marks"))
+    counts = known.groupBy("model_id", "confidence").agg(F.count("*").alias("n"), F.sum("right").alias("right"))
+    counts = counts.join(F.broadcast(ranges), "model_id").withColumn(
+        "range", F.size(F.filter("marks", lambda mark: mark <= F.col("confidence")))).drop("marks")
+    above = Window.partitionBy("model_id").orderBy(F.desc("range")).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.groupBy("model_id", "range").agg(F.sum("n").alias("n"), F.sum("right").alias("right")).select(
+        "model_id", "range", *(F.coalesce(F.sum(c).over(above), F.lit(0)).alias(f"{c}_above") for c in ("n", "right")))
+    within = Window.partitionBy("model_id", "range").orderBy(F.desc("confidence")).rowsBetween(Window.unboundedPreceding, 0)
+    running = counts.join(offsets, ["model_id", "range"]).select(
+        "model_id", F.col("confidence").alias("threshold"), (F.sum("n").over(within) + F.col("n_above")).alias("accepted"),
+        (F.sum("right").over(within) + F.col("right_above")).alias("correct"))
+    enough = F.lit(100) * F.col("correct") >= F.lit(target) * F.col("accepted")
+    best = running.where(enough).groupBy("model_id").agg(F.min(F.struct("threshold", "accepted", "correct")).alias("best"))
+    models = rows.groupBy("model_id").agg(F.count_if("known").alias("labelled"))
+    return models.join(best, "model_id", "left").select(
+        "model_id", "labelled", "best.threshold", *(F.coalesce(f"best.{c}", F.lit(0)).alias(c) for c in ("accepted", "correct")))

@@ -91,6 +91,20 @@ def shard_drift(spark: SparkSession, folder: str, threshold: float = 0.2) -> Dat
     return ops.label_drift(images(spark, folder), threshold)
 
 
+def repair_labels(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Fill in unusable image labels from the true labels in the prediction log, and tell what became of each label.
+
+    The repaired image table is written to ``images`` below ``out`` (a new folder by default), and the images that need a
+    label by hand are listed in ``unresolved`` beside it.
+    """
+    out = out or fresh_dir(spark, "repaired-labels")
+    log = read_table(spark, folder, "predictions").select(*ops.KEY, "label")
+    ops.repair_labels(images(spark, folder), log).write.parquet(f"{out}/images")
+    repaired = spark.read.parquet(f"{out}/images").select(*ops.KEY, "stored_label", "label", "status")
+    repaired.where(F.col("status").isin("conflict", "missing")).write.parquet(f"{out}/unresolved")
+    return repaired
+
+
 def shard_profile(spark: SparkSession, folder: str) -> DataFrame:
     """One summary row per shard: shape, size, replays, unusable rows and arrival span."""
     cols = ["shard", "image_id", "split", "label", "height", "width", "pixels", "captured_at", "ingested_at"]

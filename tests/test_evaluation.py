@@ -9,6 +9,8 @@ import numpy as np
 import pytest
 
 from pixelframe.functions import geometry as geo
+from pixelframe.operators import images as ops
+from pixelframe.operators import metrics
 from pixelframe.plans import classifier_jobs as cj
 from tests.idx_files import images_file, labels_file, listing
 
@@ -126,3 +128,24 @@ def test_candidates_are_judged_on_logged_cases(spark, small):
         counts = want.get(key, [0] * 4)
         assert [r.both_right, r.only_deployed_right, r.only_candidate_right, r.both_wrong] == counts
         assert r.cases == sum(counts)
+
+
+def test_review_thresholds_do_not_depend_on_the_ranges(spark):
+    rows = [("m", "1", "1", [0.1, 0.9]), ("m", "1", "2", [0.8]), ("m", "1", "1", [0.8, None]), ("m", "1", "1", [0.7]),
+            ("m", "1", "1", [float("nan"), 0.6]), ("m", "1", "2", [0.2]), ("m", "1", "1", None), ("m", None, "1", [0.99]),
+            ("never", "1", "2", [0.5]), ("unlabelled", None, "2", [0.5])]
+    scored = spark.createDataFrame(rows, "model_id string, label string, label_prediction string, probability array<double>")
+    for steps in (2, 3, 50):
+        for target, best in ((80, (0.6, 5, 4)), (90, (0.9, 1, 1)), (60, (0.2, 6, 4))):
+            found = {r[0]: tuple(r[1:]) for r in metrics.review_thresholds(scored, target, steps).collect()}
+            assert found == {"m": (7, *best), "never": (1, None, 0, 0), "unlabelled": (0, None, 0, 0)}
+
+
+def test_labels_are_repaired_from_the_log(spark):
+    images = spark.createDataFrame([("s", i, label) for i, label in enumerate([3, None, 11, 255, None, None])] + [("s", 1, None)],
+                                   "shard string, image_id long, label int")
+    log = spark.createDataFrame([("s", 0, "4"), ("s", 1, "7"), ("s", 1, "7"), ("s", 1, "10"), ("s", 2, "1"), ("s", 2, "2"),
+                                 ("s", 3, "11"), ("s", 4, None), ("t", 5, "5")], "shard string, image_id long, label string")
+    found = {r.image_id: (r.stored_label, r.label, r.status) for r in ops.repair_labels(images, log).collect()}
+    assert found == {0: (3, 3, "kept"), 1: (None, 7, "repaired"), 2: (11, None, "conflict"), 3: (255, None, "missing"),
+                     4: (None, None, "missing"), 5: (None, None, "missing")}
