@@ -9,7 +9,7 @@ own, and what it finds is verified on the complete fingerprints.
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import accumulate, combinations
+from itertools import accumulate, combinations, count
 
 import numpy as np
 import pyarrow as pa
@@ -117,10 +117,12 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, i
     """
     _, rooted = _linked_fingerprints(docs.where(F.col(id_col).isNotNull()), shingle, max_bits, id_col, text_col)
     first = rooted.groupBy("root").agg(F.min(F.struct("first_id", "print")).alias("first"))
-    kept = first.select(F.col("first.first_id").alias(id_col), F.col("first.print").alias("_fingerprint"))
-    key = [id_col, "_fingerprint"]
-    marked = docs.where(F.col(id_col).isNotNull()).withColumn("_fingerprint", simhash(F.col(text_col), shingle))
-    named = marked.join(kept, key, "left_semi").dropDuplicates(key).drop("_fingerprint")
+    taken = {column.lower() for column in docs.columns}
+    mark = next(name for name in map("fingerprint_{}".format, count()) if name not in taken)
+    key = [id_col, mark]
+    kept = first.select(F.col("first.first_id").alias(id_col), F.col("first.print").alias(mark))
+    marked = docs.where(F.col(id_col).isNotNull()).withColumn(mark, simhash(F.col(text_col), shingle))
+    named = marked.join(kept, key, "left_semi").dropDuplicates(key).drop(mark)
     return named.unionByName(docs.where(F.col(id_col).isNull()))
 
 

@@ -54,6 +54,13 @@ def test_different_texts_under_one_id_all_stay(spark):
     assert sorted(map(tuple, kept.collect())) == [rows[0], rows[1], rows[4]]
 
 
+def test_dropping_copies_leaves_other_columns_alone(spark):
+    rows = [(1, "a quiet river", 7, "x"), (2, "a quiet river", 8, "y"), (3, "green letters", 9, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _fingerprint int, Fingerprint_0 string")
+    kept = simhash.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns and sorted(map(tuple, kept.collect())) == [rows[0], rows[2]]
+
+
 def vectors(spark, whole):
     draw = np.random.default_rng(2)
     rows = draw.normal(size=(600, 12)) * (8 if whole else 1)
