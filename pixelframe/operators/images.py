@@ -58,18 +58,12 @@ def pixel_coordinates(images: DataFrame, keep: list[str] = KEY) -> DataFrame:
 
     The centre is the integer ``(width div 2, height div 2)``, so 14 for a 28-pixel side.
     """
-    exploded = images.select(*keep, "height", "width", F.posexplode("pixels").alias("pos", "value"))
-    x = F.col("pos") % F.col("width")
-    y = F.floor(F.col("pos") / F.col("width"))
-    return exploded.select(
-        *keep,
-        F.col("pos").cast("int").alias("pos"),
-        x.cast("int").alias("x"),
-        y.cast("int").alias("y"),
-        (x - F.floor(F.col("width") / 2)).cast("int").alias("u"),
-        (y - F.floor(F.col("height") / 2)).cast("int").alias("v"),
-        "value",
-    )
+    # Whole-number arithmetic, and the centre once per image: this runs for every pixel.
+    centred = images.select(*keep, "width", F.expr("int(width div 2)").alias("_cx"), F.expr("int(height div 2)").alias("_cy"),
+                            F.posexplode("pixels").alias("pos", "value"))
+    placed = centred.select("*", (F.col("pos") % F.col("width")).alias("x"), F.expr("int(pos div width)").alias("y"))
+    return placed.select(*keep, "pos", "x", "y", (F.col("x") - F.col("_cx")).alias("u"),
+                         (F.col("y") - F.col("_cy")).alias("v"), "value")
 
 
 def rebalance(images: DataFrame, partitions: int = 16, key: list[str] = KEY,
