@@ -19,11 +19,11 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelframe.functions import pixels as px
+from pixelframe.functions.packed import pack
 from pixelframe.operators import classifier as clf
 from pixelframe.operators import images as ops
 from pixelframe.operators.fold_components import components_without, fold_sums
-from pixelframe.plans.classifier_jobs import all_models, digit_images, feature_rows, predict_held_out
+from pixelframe.plans.classifier_jobs import all_models, packed_digits, packed_rows, predict_held_out
 from pixelframe.session import fresh_dir, timed
 from pixelframe.sources.ledger import add_record, read_records
 from pixelframe.sources.model_register import promote
@@ -59,8 +59,9 @@ def test_rows(spark: SparkSession, folder: str, height: int = 28, width: int = 2
 
 
 def test_images(spark: SparkSession, folder: str, height: int = 28, width: int = 28) -> DataFrame:
-    """The usable images of the fixed test set: label text and features, once each."""
-    return ops.to_features(ops.distinct_images(test_rows(spark, folder, height, width)))
+    """The usable images of the fixed test set: label text and packed features, once each."""
+    rows = test_rows(spark, folder, height, width)
+    return ops.distinct_images(rows.select(*ops.KEY, F.col("label").cast("string").alias("label"), pack("pixels").alias("features")))
 
 
 def tune_classifier(spark: SparkSession, folder: str, ks: Sequence[int] = (16, 32, 64), folds: int = 3,
@@ -72,7 +73,7 @@ def tune_classifier(spark: SparkSession, folder: str, ks: Sequence[int] = (16, 3
     the fixed test set is logged.
     """
     size = 28 * 28
-    rows = digit_images(spark, folder, "train", 28, 28)
+    rows = packed_digits(spark, folder, "train", 28, 28)
     fold = F.pmod("image_id", F.lit(folds)).cast("long").alias("fold")
     rows = rows.select(*ops.KEY, fold, F.col("label").cast("string").alias("label"), "pixels").persist()
     try:
@@ -85,7 +86,7 @@ def tune_classifier(spark: SparkSession, folder: str, ks: Sequence[int] = (16, 3
             most = max(ks)
             pc = np.hstack([components_without(sums, f, most) for f in usable])
             projected = clf.Projection(k=pc.shape[1], pc=pc.ravel().tolist()).transform(
-                rows.select("fold", "label", px.normalized("pixels").alias("features")))
+                rows.select("fold", "label", F.col("pixels").alias("features")))
             projected = projected.select("fold", "label", "principal_features").persist()
 
             def correct(case: tuple[int, int]) -> int:
@@ -106,7 +107,7 @@ def tune_classifier(spark: SparkSession, folder: str, ks: Sequence[int] = (16, 3
             best = max(sorted(ks), key=lambda k: sum(n for (own, _), n in right.items() if own == k))
             results = [(k, f, sum(total.values()) - total[f], total[f], n, percent(n, total[f]), k == best)
                        for (k, f), n in right.items()]
-            pipeline, _ = clf.fit_classifier(ops.to_features(rows), best)
+            pipeline, _ = clf.fit_classifier(rows.select("label", F.col("pixels").alias("features")), best)
             path = clf.save(pipeline, path or fresh_dir(spark, "tuned-classifier"))
             tested = predict_held_out(pipeline, test_images(spark, folder)).agg(
                 F.count("*").alias("n"), F.count_if(F.col("label") == F.col("label_prediction")).alias("right")).first()
@@ -124,7 +125,7 @@ def train_each_size(spark: SparkSession, folder: str, k: int = clf.DEFAULT_K, ou
     are saved as ``<height>x<width>`` below ``out`` (a new folder by default), and each one's accuracy is logged.
     """
     out = out or fresh_dir(spark, "classifiers-by-size")
-    rows = digit_images(spark, folder, None, None, None)
+    rows = packed_digits(spark, folder, None)
     rows = rows.withColumn("label", F.col("label").cast("string")).persist()
     held = F.pmod("image_id", F.lit(5)) == 0
     sizes = rows.groupBy("height", "width").agg(F.count_distinct(F.when(~held, F.col("label"))).alias("labels")).collect()
@@ -135,7 +136,7 @@ def train_each_size(spark: SparkSession, folder: str, k: int = clf.DEFAULT_K, ou
         test = own.where(held)
         if size.labels < 2 or not size.height * size.width:
             return test.select(*columns, F.lit(None).cast("string").alias("label_prediction"))
-        pipeline, _ = clf.fit_classifier(ops.to_features(own.where(~held)), min(k, size.height * size.width))
+        pipeline, _ = clf.fit_classifier(own.where(~held).select("label", F.col("pixels").alias("features")), min(k, size.height * size.width))
         name = f"{size.height}x{size.width}"
         clf.save(pipeline, f"{out}/{name}")
         model = clf.as_stored(pipeline, name, size.height, size.width)
@@ -161,7 +162,7 @@ def retrain_and_promote(spark: SparkSession, folder: str, register: str | None =
     """
     register = register or fresh_dir(spark, "model-register")
     stored = [m for m in all_models(spark, folder) if (m["height"], m["width"]) == (28, 28)]
-    train = feature_rows(spark, folder, "train")
+    train = packed_rows(spark, folder, "train")
     contenders = list(stored)
     if train.select("label").distinct().count() > 1:
         with timed("retraining"):
@@ -194,7 +195,7 @@ def train_eval_report(spark: SparkSession, folder: str, report: str | None = Non
     """
     report = report or fresh_dir(spark, "training-report")
     started, clock = datetime.now(timezone.utc), time.perf_counter()
-    pipeline, info = clf.fit_classifier(feature_rows(spark, folder, "train"))
+    pipeline, info = clf.fit_classifier(packed_rows(spark, folder, "train"))
     seconds = time.perf_counter() - clock
     tested = predict_held_out(pipeline, test_images(spark, folder)).agg(
         F.count("*").alias("n"), F.count_if(F.col("label") == F.col("label_prediction")).alias("right")).first()
