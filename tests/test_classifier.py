@@ -181,3 +181,16 @@ def test_fit_classifier_learns_separable_digits(spark):
     scored = pipe.transform(df.withColumnRenamed("label", "truth"))
     right = scored.where(F.col("truth") == F.col("label_prediction")).count()
     assert right / 400 >= 0.9
+
+
+def test_training_computes_its_rows_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        seen.add(1)
+        return row
+
+    rows = spark.sparkContext.parallelize([([float(i % 7), float(i % 3)], float(i % 2)) for i in range(60)], 3).map(counted)
+    projected = spark.createDataFrame(rows, "principal_features array<double>, label_index double")
+    clf.fit_projected(projected, [2, 4, 2], 60, max_iter=2)
+    assert seen.value == 60
