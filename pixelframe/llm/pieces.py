@@ -12,6 +12,8 @@ import re
 import sys
 from array import array
 from collections.abc import Callable, Iterator
+from itertools import accumulate, chain, pairwise
+from string import ascii_lowercase
 from types import ModuleType
 
 import numpy as np
@@ -78,39 +80,40 @@ class PieceEncoder:
         return ids
 
     def _few_ids(self, pieces: list[str], often: list[bool]) -> list[bytes]:
-        known, older = self.recent, self.older
+        known = self.recent
         ids = list(map(known.get, pieces))
         missing = [i for i, found in enumerate(ids) if found is None]
-        found: dict[str, bytes] = {}
-        new, ends = {}, []
+        if self.older:
+            for i in missing:
+                ids[i] = self.older.get(pieces[i])
+        new = [i for i in missing if ids[i] is None]
+        # Signs after a letter are a token of their own, so a known word needs no new merges.
+        words = [pieces[i].rstrip(_SIGNS) for i in new]
+        words = [w if w[-1:].lower().isalpha() else pieces[i] for i, w in zip(new, words)]
+        signs = [pieces[i][len(w):] for i, w in zip(new, words)]
+        parts = [part for part in dict.fromkeys(chain(words, signs)) if part and part not in known]
+        parts = dict(zip(parts, self._encoded(parts))) | {"": b""}
+        for i, word, end in zip(new, words, signs):
+            own = parts[word] if word in parts else known[word]
+            ids[i] = own + (parts[end] if end in parts else known[end]) if end else own
         for i in missing:
-            piece = pieces[i]
-            if piece in older:
-                found[piece] = older[piece]
-            elif piece[-1:] in _SIGNS and (word := piece.rstrip(_SIGNS))[-1:].lower().isalpha():
-                # Signs after a letter are a token of their own, so a known word needs no new merges.
-                ends.append((piece, word, piece[len(word):]))
-                for part in ends[-1][1:]:
-                    if part in known:
-                        found[part] = known[part]
-                    else:
-                        new[part] = None
-            else:
-                new[piece] = None
-        found.update((p, array("I", own).tobytes()) for p, own in zip(new, self.encode_pieces(list(new))))
-        found.update((p, found[word] + found[signs]) for p, word, signs in ends)
-        for i in missing:
-            ids[i] = found[pieces[i]]
             if often[i]:
                 known[pieces[i]] = ids[i]
                 self.size += self.ENTRY + len(pieces[i]) + len(ids[i])
         return ids
 
+    def _encoded(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece, cut from the bytes of all."""
+        found = self.encode_pieces(pieces)
+        data = array("I", chain.from_iterable(found)).tobytes()
+        ends = accumulate((4 * len(ids) for ids in found), initial=0)
+        return [data[start:end] for start, end in pairwise(ends)]
+
     def _joined(self, pieces: pa.Array) -> pa.Array:
         """The ids of each list of pieces, one after another."""
         coded = pieces.flatten().dictionary_encode()
         often = np.bincount(coded.indices, minlength=len(coded.dictionary)) > 1
-        ids = pa.array(self._ids(coded.dictionary.to_pylist(), often.tolist()), pa.binary()).take(coded.indices)
+        ids = pa.array(self._ids(coded.dictionary.to_numpy(zero_copy_only=False).tolist(), often.tolist()), pa.binary()).take(coded.indices)
         # All ids already lie in one buffer in the order of the texts, so only the texts' ends are needed.
         ends = np.frombuffer(ids.buffers()[1], "int32", len(ids) + 1) if len(ids) else np.zeros(1, "int32")
         places = pieces.offsets.to_numpy()
@@ -181,9 +184,17 @@ def json_encoder(definition: str) -> PieceEncoder:
     forms = {ord(letter): form(letter) for letter in _LATIN}
     forms[ord(" ")] = form(" a").removesuffix(form("a"))
     word, merge = re.compile(f" ?[{_LATIN}]+").fullmatch, tokenizer.model.tokenize
+    # Most words are small ASCII letters after a space. If those stand for themselves, only the space has to be replaced.
+    same, space = all(forms[ord(letter)] == letter for letter in ascii_lowercase), forms[ord(" ")]
+
+    def formed(piece: str) -> str | None:
+        """What the merge model gets for a word of Latin letters; None for other pieces."""
+        if same and piece[:1] == " " and piece.isascii() and piece.islower() and piece[1:].isalpha():
+            return space + piece[1:]
+        return piece.translate(forms) if word(piece) else None
 
     def encode_pieces(pieces: list[str]) -> list[list[int]]:
-        ids = [[t.id for t in merge(p.translate(forms))] if word(p) else None for p in pieces]
+        ids = [None if text is None else [t.id for t in merge(text)] for text in map(formed, pieces)]
         others = [i for i, found in enumerate(ids) if found is None]
         if others:
             encoded = tokenizer.encode_batch_fast([pieces[i] for i in others], add_special_tokens=False)
