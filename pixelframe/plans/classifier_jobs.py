@@ -101,12 +101,12 @@ def all_models(spark: SparkSession, folder: str) -> list[dict]:
 
 def idx_records(spark: SparkSession, folder: str, split: str, height: int | None = None,
                 width: int | None = None) -> DataFrame:
-    """Records of every valid IDX pair of ``split`` (and size), label as decimal text; bad pairs skipped."""
+    """Records of every valid IDX pair of ``split`` (and size), label as decimal text, pixels packed; bad pairs skipped."""
     listing = idx.IdxListing(read_table(spark, folder, "idx_files"))
     chosen = listing.audit.where((F.col("split") == split) & (F.col("status") == "ok"))
     if height is not None:
         chosen = chosen.where((F.col("height") == height) & (F.col("width") == width))
-    records = listing.records(statuses=chosen)
+    records = listing.records(statuses=chosen, packed=True)
     return records.select(*ops.KEY, F.col("label").cast("string").alias("label"), "height", "width", "pixels")
 
 
@@ -254,10 +254,11 @@ def train_and_save(spark: SparkSession, train: DataFrame, name: str, k: int = cl
 def train_classifier(spark: SparkSession, folder: str, height: int = 28, width: int = 28,
                      k: int = clf.DEFAULT_K) -> DataFrame:
     """Train from the valid train-split IDX pairs, save the pipeline, and predict the t10k-split records."""
-    train = idx_records(spark, folder, "train", height, width).select("label", pack("pixels").alias("features"))
+    train = idx_records(spark, folder, "train", height, width).select("label", F.col("pixels").alias("features"))
     pipeline = train_and_save(spark, train, "train_classifier", k)
-    test = idx_records(spark, folder, "t10k", height, width).select(*ops.KEY, "label", pack("pixels").alias("features"))
-    return predict_held_out(pipeline, test)
+    test = idx_records(spark, folder, "t10k", height, width)
+    scored = clf.score_models(test, [clf.as_stored(pipeline, None, height, width)], keep=(*ops.KEY, "label"))
+    return scored.select(*ops.KEY, "label", "label_prediction")
 
 
 def confusion_report(scored: DataFrame, what: str) -> DataFrame:

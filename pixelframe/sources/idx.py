@@ -34,6 +34,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pixelframe.functions.packed import packed_rows
+
 # File-name suffixes of the two sides of a pair, and the magic number and header size each must have.
 LABELS_SUFFIX = "-labels-idx1-ubyte"
 IMAGES_SUFFIX = "-images-idx3-ubyte"
@@ -232,22 +234,24 @@ def audit(pairs: DataFrame) -> DataFrame:
 
 
 def read_records(shard: str, first: int, count: int, height: int | None, width: int | None,
-                 labels: BinaryIO | None, images: BinaryIO | None) -> Iterator[pa.RecordBatch]:
+                 labels: BinaryIO | None, images: BinaryIO | None, packed: bool = False) -> Iterator[pa.RecordBatch]:
     """``count`` records from streams that stand at record ``first``, in batches of bounded size.
 
-    Labels are read as unsigned bytes (so byte 0xc8 is 200); pixels come in file order. A side without a stream is null.
+    Labels are read as unsigned bytes (so byte 0xc8 is 200); pixels come in file order, as numbers or ``packed`` as they
+    lie in the file. A side without a stream is null.
     """
     size = height * width if images else 0
     most = max(1, min(BATCH_RECORDS, CHUNK_BYTES // max(size, 1)))
     for at in range(first, first + count, most):
         n = min(most, first + count - at)
         label = height_ = width_ = pa.nulls(n, pa.int32())
-        pixels = pa.nulls(n, pa.list_(pa.int32()))
+        pixels = pa.nulls(n, pa.binary() if packed else pa.list_(pa.int32()))
         if labels:
             label = pa.array(np.frombuffer(_exactly(labels, n), "uint8").astype("int32"))
         if images:
-            values = np.frombuffer(_exactly(images, n * size), "uint8").astype("int32")
-            pixels = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype="int32") * size), pa.array(values))
+            values = np.frombuffer(_exactly(images, n * size), "uint8")
+            pixels = packed_rows(values.reshape(n, size)) if packed else pa.ListArray.from_arrays(
+                pa.array(np.arange(n + 1, dtype="int32") * size), pa.array(values.astype("int32")))
             height_, width_ = (pa.array(np.full(n, v, "int32")) for v in (height, width))
         yield pa.RecordBatch.from_arrays(
             [pa.array([shard] * n, pa.string()), pa.array(np.arange(at, at + n)), label, height_, width_, pixels],
@@ -272,7 +276,7 @@ def at_first_record(stream: BinaryIO, header: int) -> BinaryIO:
     return inflated
 
 
-def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode_batches(batches: Iterator[pa.RecordBatch], packed: bool = False) -> Iterator[pa.RecordBatch]:
     """Turn chunk rows ``(shard, first_id, records, height, width, label_bytes, image_bytes)`` into records."""
     for batch in batches:
         for i in range(batch.num_rows):
@@ -285,7 +289,7 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 return at_first_record(BytesIO(data), header) if row[f"{name}_gzipped"] else BytesIO(data)
 
             yield from read_records(row["shard"], row["first_id"], row["records"], row["height"], row["width"],
-                                    side("label", LABELS_HEADER), side("image", IMAGES_HEADER))
+                                    side("label", LABELS_HEADER), side("image", IMAGES_HEADER), packed)
 
 
 def record_ranges(pairs: DataFrame, whole: F.Column) -> DataFrame:
@@ -327,14 +331,14 @@ def limited(pairs: DataFrame, max_records: int | None) -> DataFrame:
     return pairs.withColumns({"count": count, "height": F.col("height").cast("int"), "width": F.col("width").cast("int")})
 
 
-def decode(pairs: DataFrame) -> DataFrame:
-    """Records of the given valid pairs: ``shard, image_id, label, height, width, pixels``.
+def decode(pairs: DataFrame, packed: bool = False) -> DataFrame:
+    """Records of the given valid pairs: ``shard, image_id, label, height, width, pixels``, which may be ``packed``.
 
     Plain files are cut into ranges of records in the JVM, which are dealt out over tasks as bytes, so one large pair is
     decoded by several of them. A gzip file can't be cut; its pair is one range, and its records are cut while the file
     is inflated.
     """
-    packed = F.col("label_gzipped") | F.col("image_gzipped")
+    gzipped = F.col("label_gzipped") | F.col("image_gzipped")
 
     def cut(name: str, header: int, size: F.Column) -> F.Column:
         content = F.col(f"{name}_content")
@@ -343,10 +347,11 @@ def decode(pairs: DataFrame) -> DataFrame:
         return F.when(F.col(f"{name}_gzipped"), content).otherwise(part).alias(f"{name}_bytes")
 
     pixels = F.col("height") * F.col("width")
-    chunks = record_ranges(pairs, packed).select(
+    chunks = record_ranges(pairs, gzipped).select(
         "shard", "first_id", "records", "height", "width", "label_gzipped", "image_gzipped",
         cut("label", LABELS_HEADER, F.lit(1)), cut("image", IMAGES_HEADER, pixels))
-    return chunks.repartition("shard", "first_id").mapInArrow(_decode_batches, RECORD_SCHEMA)
+    schema = RECORD_SCHEMA.replace("array<int>", "binary") if packed else RECORD_SCHEMA
+    return chunks.repartition("shard", "first_id").mapInArrow(lambda batches: _decode_batches(batches, packed), schema)
 
 
 class IdxListing:
@@ -362,7 +367,7 @@ class IdxListing:
         self.audit = audit(self.pairs)
 
     def records(self, labels: bool = True, images: bool = True, statuses: DataFrame | None = None,
-                max_records: int | None = None) -> DataFrame:
+                max_records: int | None = None, packed: bool = False) -> DataFrame:
         """Decoded records of every ok pair (or of the ok pairs in ``statuses``), in file order per pair."""
         chosen = self.audit if statuses is None else statuses
-        return decode(valid_pairs(self.files, chosen, labels, images, max_records))
+        return decode(valid_pairs(self.files, chosen, labels, images, max_records), packed)

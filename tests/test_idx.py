@@ -184,3 +184,10 @@ def test_gzip_files_are_inflated_in_parts(monkeypatch):
     assert idx.measure(io.BytesIO(images[:-9])) == (None, None, False)
     two = b"".join(gz(part) for part in (labels_file([1, 2, 3])[:5], labels_file([1, 2, 3])[5:]))
     assert idx.measure(io.BytesIO(two)) == (labels_file([1, 2, 3]), 11, True)
+
+
+def test_packed_records_hold_the_bytes_of_plain_and_gzip_files(spark):
+    records = idx.IdxListing(listing(spark, _files())).records
+    packed = {(r.shard, r.image_id, r.label, r.height, r.width): list(r.pixels) for r in records(packed=True).collect()}
+    plain = {(r.shard, r.image_id, r.label, r.height, r.width): r.pixels for r in records().collect()}
+    assert packed == plain and len({shard for shard, *_ in packed}) > 1
