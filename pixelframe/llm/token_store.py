@@ -125,6 +125,21 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     ordered.mapInArrow(segments, schema).write.option("compression", "zstd").parquet(path)
 
 
+def stored_documents(segments: Iterator[pa.RecordBatch], before: dict[int, int]) -> Iterator[pa.RecordBatch]:
+    """The documents of each segment ``(part, start, doc_ids, ends, codes)``; ``before`` has the ids ahead of each part."""
+    for batch in segments:
+        for part, start, doc_ids, ends, codes in zip(*batch.columns):
+            places = np.concatenate([[0], ends.values.to_numpy()])
+            # All ids go to Arrow as one buffer. It never frees a memoryview whose slices it was given as values.
+            ids = pa.py_buffer(DirectCodes(codes.as_py()).all().astype("<u4", copy=False))
+            offsets = pa.py_buffer((4 * places).astype("int32"))
+            yield pa.record_batch([
+                doc_ids.values,
+                pa.array(before[part.as_py()] + start.as_py() + places[:-1]),
+                pa.Array.from_buffers(pa.binary(), len(doc_ids), [None, offsets, ids]),
+            ], names=["doc_id", "start", "ids"])
+
+
 def read_token_store(spark: SparkSession, path: str) -> DataFrame:
     """The documents of a store: ``doc_id``, ``start`` (ids of all documents before it) and ``ids``.
 
@@ -135,20 +150,10 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
     totals = (store.groupBy("part").agg(F.max(F.col("start") + F.element_at("ends", -1)).alias("n"))
               .orderBy("part").collect())
     before = dict(zip((r.part for r in totals), accumulate((r.n for r in totals), initial=0)))
-    fields = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("ids", pa.binary())])
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forget_encoders()
-        for batch in batches:
-            for row in range(batch.num_rows):
-                part, start, doc_ids, ends, codes = (column[row].as_py() for column in batch.columns)
-                ids = memoryview(DirectCodes(codes).all().astype("<u4", copy=False).tobytes())
-                starts = [0, *ends[:-1]]
-                yield pa.record_batch([
-                    pa.array(doc_ids, pa.int64()),
-                    pa.array([before[part] + start + s for s in starts], pa.int64()),
-                    pa.array([ids[4 * s:4 * e] for s, e in zip(starts, ends)], pa.binary()),
-                ], schema=fields)
+        return stored_documents(batches, before)
 
     return store.select("part", "start", "doc_ids", "ends", "codes").mapInArrow(
         documents, "doc_id long, start long, ids binary")

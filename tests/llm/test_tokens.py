@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +61,18 @@ def test_store_returns_what_was_written(spark, docs, tmp_path):
         start += len(expected)
 
 
+def test_segments_are_freed_once_their_documents_are_read():
+    codes = token_store.DirectCodes.encode(np.arange(100_000, dtype="uint32"))
+    segment = pa.record_batch([pa.array([v]) for v in (0, 0, [1, 2], [40_000, 100_000], codes)], names=[*"abcde"])
+    tracemalloc.start()
+    try:
+        for found in token_store.stored_documents(iter([segment] * 50), {0: 7}):
+            assert found["start"].to_pylist() == [7, 40_007] and ids(found["ids"][1].as_py())[0] == 40_000
+        assert tracemalloc.get_traced_memory()[0] < 5 * 400_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_direct_codes_reach_any_token():
     values = np.random.default_rng(0).integers(0, 2**32, 3000, dtype="uint64") >> np.arange(3000, dtype="uint64") % 32
     values = values.astype("uint32")
